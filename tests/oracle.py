@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, _dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -53,4 +53,10 @@ def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False,
     g, e = normalize(got, ordered), normalize(expected, ordered)
     assert len(g) == len(e), f"{len(g)} rows from Spark, {len(e)} from the reference"
     for a, b in zip(g, e):
-        assert a == b, f"Spark {a} != reference {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"Spark {a} != reference {b}"
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
