@@ -48,10 +48,11 @@ def published_build(
     """
     wh = Warehouse.for_source(spark, source_dir)
     memo = _PUBLISHED.get((spark.sparkContext.applicationId, wh.root, str(as_of)))
-    if memo and (memo[1] or not zip_grain):
-        store = wh.log.store(memo[0])
-        if store.exists("fact_sales"):
-            return store
+    if memo and wh.log.store(memo[0]).exists("fact_sales"):
+        if zip_grain and not memo[1]:
+            wh.add_zip_grain(memo[0])
+            _remember(spark, wh, as_of, memo[0], True)
+        return wh.log.store(memo[0])
     wh.stage(source_dir)
     result = wh.build(as_of=as_of, zip_grain=zip_grain)
     _remember(spark, wh, as_of, result.run_id, zip_grain)

@@ -73,14 +73,17 @@ def prefix_rank(
     value_col: str,
     ascending: bool = True,
     rank_col: str = "rank",
-    ranges: int = 64,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + rows whose value comes strictly earlier.
 
     NULL values are ranked as the lowest values.  The work is spread over
-    ``ranges`` value ranges; only one small table (one row per range) is
+    ``ranges`` value ranges (default: the session's shuffle partitions); only
+    one small table (one row per range) is
     combined across ranges.
     """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
     key = F.col(value_col) if ascending else F.col(value_col).desc()
     ranged = counts.repartitionByRange(ranges, key).withColumn("__part", F.spark_partition_id())

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from ordermart.config import source_namespace, warehouse_dir
 from ordermart.functions.keys import next_key_offset
+from ordermart.operators.concurrent import run_concurrently
 from ordermart.plans.dimensions import build_dimension, dimension_specs, one_location_per_zip
 from ordermart.plans.facts import payments_fact, sales_fact
 from ordermart.schemas import STAGING_TABLES
 from ordermart.sources.staging import staged_input
-from ordermart.sources.tables import RunLog, TableStore, new_run_id
+from ordermart.sources.tables import RunLog, TableStore, merge_columns, new_run_id
 
 DIMENSION_ORDER = (
     "dim_customers", "dim_geolocation", "dim_products", "dim_sellers", "dim_orders", "dim_dates",
@@ -67,10 +68,9 @@ class BuildResult:
 
 
 def key_violations(df: DataFrame, key: str) -> int:
-    """Rows with a NULL key plus key values that occur more than once."""
-    nulls = df.where(F.col(key).isNull()).limit(1).count()
-    repeats = df.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    return nulls + repeats
+    """1 when some key is NULL or occurs more than once, else 0 (one pass)."""
+    bad = df.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    return bad.limit(1).count()
 
 
 def staging_counts(staging: TableStore) -> dict[str, int]:
@@ -93,12 +93,12 @@ class Warehouse:
     # -- staging -------------------------------------------------------------
     def stage(self, source_dir: str, fmt: str = "parquet", names: tuple[str, ...] | None = None) -> dict[str, int]:
         """Load raw inputs into their staging tables, replacing earlier contents."""
-        counts = {}
-        for name in names or tuple(STAGING_TABLES):
-            table = STAGING_TABLES[name]
-            written = self.staging.overwrite(staged_input(self.spark, source_dir, name, fmt), table)
-            counts[table] = written.count()
-        return counts
+        def load(name: str):
+            return lambda: self.staging.overwrite_counted(
+                staged_input(self.spark, source_dir, name, fmt), STAGING_TABLES[name]
+            )
+
+        return run_concurrently({STAGING_TABLES[n]: load(n) for n in names or tuple(STAGING_TABLES)})
 
     def staged(self, name: str) -> DataFrame:
         return self.staging.read(STAGING_TABLES[name])
@@ -115,12 +115,19 @@ class Warehouse:
         run_id = new_run_id()
         store = self.log.store(run_id)
         previous = self.log.latest_store()
-        dims: dict[str, DataFrame] = {}
-        for name in DIMENSION_ORDER:
-            spec = dimension_specs()[name]
-            dims[name] = store.overwrite(build_dimension(inputs[spec.source], spec, as_of), name)
-        for name in DIMENSION_ORDER:
-            if key_violations(dims[name], KEY_COLUMNS[name]):
+        specs = dimension_specs()
+
+        def write_dimension(name: str):
+            frame = build_dimension(inputs[specs[name].source], specs[name], as_of)
+            return lambda: store.overwrite_counted(frame, name)
+
+        counts: dict[str, int] = run_concurrently({n: write_dimension(n) for n in DIMENSION_ORDER})
+        dims = {name: store.read(name) for name in DIMENSION_ORDER}
+        violations = run_concurrently(
+            {n: (lambda n=n: key_violations(dims[n], KEY_COLUMNS[n])) for n in DIMENSION_ORDER}
+        )
+        for name, bad in violations.items():
+            if bad:
                 raise DuplicateKeyError(f"{name}.{KEY_COLUMNS[name]} is NULL or repeats")
         orders, items = inputs["customer_orders"], inputs["order_items"]
         facts = {
@@ -131,16 +138,28 @@ class Warehouse:
             facts["fact_sales_zip"] = sales_fact(
                 orders, items, dims, one_location_per_zip(dims["dim_geolocation"])
             )
-        written = dict(dims)
-        for name, df in facts.items():
+        def write_fact(name: str, df: DataFrame):
             prior = previous.schema_of(name) if previous is not None else None
-            written[name] = store.overwrite_merging_schema(df, name, prior)
-        if key_violations(written["fact_payments"], "payment_key"):
+            stored = merge_columns(df, prior) if prior is not None else df
+            return lambda: store.overwrite_counted(stored, name)
+
+        counts.update(run_concurrently({n: write_fact(n, df) for n, df in facts.items()}))
+        if key_violations(store.read("fact_payments"), "payment_key"):
             raise DuplicateKeyError("fact_payments.payment_key is NULL or repeats")
-        counts = {name: df.count() for name, df in written.items()}
         self.log.publish(run_id, counts, note=f"as_of={as_of}")
         return BuildResult(run_id, counts)
 
+    def add_zip_grain(self, run_id: str) -> int:
+        """Add ``fact_sales_zip`` to a published run, from that run's own
+        dimensions and the current staging tables it was built from."""
+        store = self.log.store(run_id)
+        dims = {name: store.read(name) for name in DIMENSION_ORDER}
+        fact = sales_fact(
+            self.staged("customer_orders"), self.staged("order_items"), dims,
+            one_location_per_zip(dims["dim_geolocation"]),
+        )
+        return store.overwrite_counted(fact, "fact_sales_zip")
+
     # -- reading -------------------------------------------------------------
     def current(self) -> TableStore:
         store = self.log.latest_store()

@@ -62,6 +62,14 @@ class TableStore:
         writer.save(self.path(name))
         return self.read(name)
 
+    def overwrite_counted(self, df: DataFrame, name: str) -> int:
+        """Replace rows and schema; returns the rows written.
+
+        The count reads the new table back without any column, so Parquet
+        answers it from file footers rather than by scanning the data.
+        """
+        return self.overwrite(df, name).count()
+
     def overwrite_keeping_schema(self, df: DataFrame, name: str) -> DataFrame:
         """Replace rows; the stored columns stay and new columns are rejected."""
         stored = self.schema_of(name)
