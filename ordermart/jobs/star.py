@@ -240,6 +240,17 @@ def yearly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.yearly_revenue_growth(s.read("fact_sales"), s.read("dim_dates"))
 
 
+def sql_over_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly revenue growth report answered in Spark SQL over the
+    published tables, registered as views under their own names."""
+    from ordermart.plans import sql_reports
+
+    s = published_build(spark, source_dir)
+    for name in ("fact_sales", "dim_dates"):
+        s.register_view(name)
+    return sql_reports.yearly_revenue_growth(spark)
+
+
 def _one_per_zip(store: TableStore) -> DataFrame:
     from ordermart.plans.dimensions import one_location_per_zip
 

@@ -9,16 +9,19 @@
 * ``best_row_per_key`` picks one row per key by a total order using a
   ``max`` over a struct.  That is an ordinary aggregate with a map-side
   partial step, so a hot key is reduced before the shuffle.
-* ``prefix_rank`` gives every row its rank (1 + number of rows strictly
-  before it, so ties share the lowest rank) over the whole table.  Distinct
-  values are range-partitioned, ranked locally, and shifted by the row counts
-  of the earlier ranges; no step sees more than one range.
+* ``value_ranks`` / ``prefix_rank`` give every value its rank (1 + number of
+  rows strictly before it, so ties share the lowest rank) over the whole
+  table.  Distinct values are cut into ranges at quantiles fixed up front,
+  ranked locally, and shifted by the row counts of the earlier ranges; no
+  step sees more than one range.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,32 +71,54 @@ def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return picked.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 
-def prefix_rank(
+def value_ranks(
     df: DataFrame,
     value_col: str,
     ascending: bool = True,
     rank_col: str = "rank",
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` = 1 + rows whose value comes strictly earlier.
+    """One row per distinct value of ``value_col`` with ``rank_col`` = 1 + rows
+    of ``df`` whose value comes strictly earlier (ties share the lowest rank).
 
-    NULL values are ranked as the lowest values.  The work is spread over
-    ``ranges`` value ranges (default: the session's shuffle partitions); only
-    one small table (one row per range) is
-    combined across ranges.
+    NULL ranks as the lowest value.  Distinct values are cut into ``ranges``
+    value ranges (default: the session's shuffle partitions) at approximate
+    quantiles taken once, so every value's range is fixed before any rank is
+    computed.  Each range is ranked by its own task and shifted by the row
+    counts of the earlier ranges, a table of one row per range.
     """
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
-    key = F.col(value_col) if ascending else F.col(value_col).desc()
-    ranged = counts.repartitionByRange(ranges, key).withColumn("__part", F.spark_partition_id())
+    as_double = F.col(value_col).cast("double")
+    probs = [i / ranges for i in range(1, ranges)]
+    found = counts.agg(F.percentile_approx(as_double, probs, 10_000)).first()[0] if probs else None
+    inner = sorted({x for x in (found or []) if x is not None and math.isfinite(x)})
+    bucketed = Bucketizer(
+        splits=[-math.inf, *inner, math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
+    ).transform(counts.withColumn("__d", as_double))
+    part = F.when(F.col(value_col).isNull(), F.lit(-1)).otherwise(F.col("__b").cast("int"))
+    ranged = bucketed.withColumn("__part", part).drop("__d", "__b")
+    key = F.col(value_col).asc_nulls_first() if ascending else F.col(value_col).desc_nulls_last()
+    part_key = F.col("__part").asc() if ascending else F.col("__part").desc()
     local = Window.partitionBy("__part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("__before", F.coalesce(F.sum("__n").over(local), F.lit(0)))
     totals = ranged.groupBy("__part").agg(F.sum("__n").alias("__part_n"))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(part_key).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__part_n").over(earlier), F.lit(0)))
-    ranks = ranged.join(F.broadcast(offsets.select("__part", "__offset")), "__part").select(
-        F.col(value_col).alias("__v"),
+    return ranged.join(F.broadcast(offsets.select("__part", "__offset")), "__part").select(
+        F.col(value_col),
         (F.col("__offset") + F.col("__before") + 1).alias(rank_col),
     )
+
+
+def prefix_rank(
+    df: DataFrame,
+    value_col: str,
+    ascending: bool = True,
+    rank_col: str = "rank",
+    ranges: int | None = None,
+) -> DataFrame:
+    """``df`` with ``rank_col`` added from :func:`value_ranks`."""
+    ranks = value_ranks(df, value_col, ascending, rank_col, ranges).withColumnRenamed(value_col, "__v")
     return df.join(ranks, df[value_col].eqNullSafe(ranks["__v"]), "left").drop("__v")

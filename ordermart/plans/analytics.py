@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.geo import haversine_km
 from ordermart.functions.normalize import UNKNOWN, calendar_days, label_normal_form, month_start
 from ordermart.functions.numeric import exact_sum, round_money_ratio, round_ratio
-from ordermart.operators.ranking import prefix_rank, top_k_per_group
+from ordermart.config import ensure_checkpoint_dir
+from ordermart.operators.ranking import top_k_per_group, value_ranks
 from ordermart.plans.lookups import (
     distinct_items,
     distinct_payments,
@@ -182,7 +183,14 @@ def default_as_of(current: DataFrame) -> Column:
 
 
 def rfm_segments(clv: DataFrame, as_of: _dt.date | str | Column) -> DataFrame:
-    """Recency, frequency and monetary scores 1..5 (5 best) per person."""
+    """Recency, frequency and monetary scores 1..5 (5 best) per person.
+
+    The per-person rows are checkpointed once (into the shared checkpoint
+    folder) because four steps read them; each measure is ranked on its
+    distinct values, and the three rank tables are joined back.  Adaptive
+    execution broadcasts a rank table when its measured size is small (few
+    distinct recencies or order counts) and shuffles it otherwise.
+    """
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date")
     people = clv.where(F.col("last_purchase").isNotNull()).select(
         "customer_unique_id",
@@ -190,13 +198,20 @@ def rfm_segments(clv: DataFrame, as_of: _dt.date | str | Column) -> DataFrame:
         "orders",
         "revenue",
     )
-    n = people.agg(F.count(F.lit(1))).scalar()
-    ranked = prefix_rank(people, "recency_days", ascending=False, rank_col="r_rank")
-    ranked = prefix_rank(ranked, "orders", ascending=True, rank_col="f_rank")
-    ranked = prefix_rank(ranked, "revenue", ascending=True, rank_col="m_rank")
+    ensure_checkpoint_dir(people.sparkSession)
+    people = people.checkpoint(eager=True)
+    n = people.count()
+    ranked = people
+    for column, ascending, rank_col in (
+        ("recency_days", False, "r_rank"),
+        ("orders", True, "f_rank"),
+        ("revenue", True, "m_rank"),
+    ):
+        ranks = value_ranks(people, column, ascending, rank_col).withColumnRenamed(column, "__v")
+        ranked = ranked.join(ranks, ranked[column].eqNullSafe(ranks["__v"]), "left").drop("__v")
 
     def score(rank: str) -> Column:
-        return (F.floor(F.lit(5) * (F.col(rank) - 1) / n) + 1).cast("int")
+        return (F.floor(F.lit(5) * (F.col(rank) - 1) / F.lit(n)) + 1).cast("int")
 
     return ranked.select(
         "customer_unique_id",

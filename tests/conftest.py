@@ -49,3 +49,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return scale_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

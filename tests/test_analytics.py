@@ -45,3 +45,8 @@ def test_matches_reference(spark, sf001, name):
 @pytest.mark.parametrize("name", ORDERED)
 def test_ordered_matches_reference(spark, sf001, name):
     assert_same_rows(getattr(analytics, name)(spark, sf001), sf001, sql_text(name), ordered=True)
+
+
+@pytest.mark.parametrize("name", UNORDERED + ORDERED)
+def test_odd_rows_match_reference(spark, odd, name):
+    assert_same_rows(getattr(analytics, name)(spark, odd), odd, sql_text(name), ordered=name in ORDERED)

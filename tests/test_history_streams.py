@@ -27,3 +27,8 @@ def test_merge_twice_changes_nothing(spark, sf0001):
     first = sorted(map(tuple, history.scd2_products_merge(spark, sf0001).collect()))
     second = sorted(map(tuple, history.scd2_products_merge(spark, sf0001).collect()))
     assert first == second
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_odd_rows_match_reference(spark, odd, name):
+    assert_same_rows(getattr(history, name)(spark, odd), odd, sql_text(name))
