@@ -110,6 +110,29 @@ def ingest_all_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- model -----------------------------------------------------------------------
 
+def csv_inferred_scan(spark: SparkSession, csv_dir: str, source_dir: str) -> DataFrame:
+    """Stage the seven inputs from CSV copies in ``csv_dir`` with inferred
+    types and compare them, row for row, with the declared-schema staging of
+    ``source_dir``.  Columns: table_name, declared_rows, inferred_rows,
+    only_declared, only_inferred."""
+    from ordermart.plans.quality import same_rows_report
+    from ordermart.sources.staging import staged_inferred_csv, staged_inputs
+
+    declared = staged_inputs(spark, source_dir)
+    inferred = {name: staged_inferred_csv(spark, csv_dir, name) for name in STAGING_TABLES}
+    report = same_rows_report(
+        {STAGING_TABLES[n]: df for n, df in declared.items()},
+        {STAGING_TABLES[n]: df for n, df in inferred.items()},
+    )
+    return report.select(
+        "table_name",
+        F.col("expected_rows").alias("declared_rows"),
+        F.col("actual_rows").alias("inferred_rows"),
+        F.col("only_expected").alias("only_declared"),
+        F.col("only_actual").alias("only_inferred"),
+    )
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Stage the inputs, build six dimensions and two facts, publish them as one
     set, register them as SQL views, and report the rows written per table."""

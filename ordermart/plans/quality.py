@@ -175,3 +175,31 @@ def city_name_canonicalization(geolocation: DataFrame) -> DataFrame:
     return best.join(summary, "zip_code_prefix").select(
         "zip_code_prefix", F.col("b.form").alias("canonical_city"), "variants", "rows"
     )
+
+
+def same_rows_report(expected: dict[str, DataFrame], actual: dict[str, DataFrame]) -> DataFrame:
+    """Per table name: rows on each side and rows found on one side only,
+    comparing the two sides as multisets of whole rows (NULL equals NULL).
+
+    Both sides are tagged and grouped by every column in one shuffle; a
+    repeated row counts as often as it occurs.
+    """
+    parts = []
+    for name, left in expected.items():
+        right = actual[name].select(*left.columns)
+        tagged = left.withColumn("__l", F.lit(1)).withColumn("__r", F.lit(0)).unionByName(
+            right.withColumn("__l", F.lit(0)).withColumn("__r", F.lit(1))
+        )
+        per_row = tagged.groupBy(*left.columns).agg(F.sum("__l").alias("l"), F.sum("__r").alias("r"))
+        parts.append(
+            per_row.agg(
+                F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("expected_rows"),
+                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("actual_rows"),
+                F.coalesce(F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_expected"),
+                F.coalesce(F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_actual"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.functions.normalize import pad_zip
-from ordermart.schemas import STAGING_TABLES
-from ordermart.sources.raw import read_input
+from ordermart.schemas import STAGING_TABLES, raw_schema
+from ordermart.sources.raw import bind_by_name, input_path, read_csv_inferred, read_input
 
 _ZIP_COLUMNS = {
     "customers": "customer_zip_code_prefix",
@@ -37,3 +37,16 @@ def staged_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 def staged_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All seven warehouse inputs, staged, keyed by input name."""
     return {name: staged_input(spark, root, name, fmt) for name in STAGING_TABLES}
+
+
+def staged_inferred_csv(spark: SparkSession, csv_root: str, name: str) -> DataFrame:
+    """Stage one input from ``<csv_root>/<name>.csv`` with column types inferred
+    from the data, then cast to the declared types by column name.
+
+    Inference reads the whole file once more before loading it, so declared
+    schemas stay the fast path; this path serves extracts that arrive without
+    one.  A zip that inference takes for a number has lost its leading zeros;
+    staging pads it back.
+    """
+    raw = read_csv_inferred(spark, input_path(csv_root, name, "csv"))
+    return stage(bind_by_name(raw, raw_schema(name)), name)
