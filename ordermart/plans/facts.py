@@ -9,7 +9,10 @@ row by the number of points of the customer's zip ("point grain"); passing
 the one-location-per-zip table instead gives the "zip grain" fact.
 
 The lookups run in a fixed order with the multiplying location join last, so
-every shuffle before it moves one row per item.  The dimensions passed in must
+every shuffle before it moves one row per item.  Product and seller lookups
+are broadcast when a row-count check proves them small; the order, customer
+and date dimensions grow with the fact and are joined by shuffle, where
+adaptive execution can still broadcast them from measured sizes.  The dimensions passed in must
 already be written, so their keys are fixed.
 """
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.keys import with_surrogate_key
 from ordermart.functions.normalize import text_or_unknown, zero_if_null
-from ordermart.operators.joins import fan_out_join
+from ordermart.operators.joins import bounded_broadcast, fan_out_join
 
 SALES_COLUMNS = (
     "order_id", "order_key", "customer_key", "product_key", "seller_key", "geolocation_key",
@@ -50,7 +53,15 @@ def sales_fact(orders: DataFrame, items: DataFrame, dims: dict[str, DataFrame],
         ),
     )
     i = items.select("order_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
-    rows = o.join(i, "order_id", "left")
+    # Every order with each of its items, and item-less orders once.  Written
+    # as an inner join plus an anti join rather than one left join, so that an
+    # order with a huge number of items can be split across tasks by adaptive
+    # skew handling (only an inner join lets it split the item side); the
+    # anti join reads just the distinct order ids of the items.
+    with_items = o.join(i, "order_id", "inner")
+    item_orders = i.select("order_id").distinct()
+    itemless = o.join(item_orders, "order_id", "left_anti")
+    rows = with_items.unionByName(itemless, allowMissingColumns=True)
     rows = rows.join(dims["dim_orders"].select("order_id", "order_key"), "order_id", "left")
     rows = rows.join(
         dims["dim_customers"].select(
@@ -59,8 +70,10 @@ def sales_fact(orders: DataFrame, items: DataFrame, dims: dict[str, DataFrame],
         "customer_id",
         "left",
     )
-    rows = rows.join(dims["dim_products"].select("product_id", "product_key"), "product_id", "left")
-    rows = rows.join(dims["dim_sellers"].select("seller_id", "seller_key"), "seller_id", "left")
+    products = bounded_broadcast(dims["dim_products"].select("product_id", "product_key"))
+    rows = rows.join(products, "product_id", "left")
+    sellers = bounded_broadcast(dims["dim_sellers"].select("seller_id", "seller_key"))
+    rows = rows.join(sellers, "seller_id", "left")
     dates = dims["dim_dates"].select(F.col("full_date").alias("__full_date"), F.col("date_key").alias("order_date_key"))
     rows = rows.join(dates, rows["order_purchase_timestamp"] == dates["__full_date"], "left")
     geo = locations.select(F.col("zip_code_prefix").alias("__zip"), "geolocation_key")
