@@ -51,7 +51,7 @@ def fan_out_join(
     salted_left = left.withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
     )
-    copies = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    copies = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     cond: Column = (salted_left[left_key] == copies[right_key]) & (
         salted_left[_SALT] == copies[_SALT]
     )

@@ -8,12 +8,14 @@ de-duplicated.  The location lookup joins on zip alone, which multiplies a
 row by the number of points of the customer's zip ("point grain"); passing
 the one-location-per-zip table instead gives the "zip grain" fact.
 
-The lookups run in a fixed order with the multiplying location join last, so
-every shuffle before it moves one row per item.  Product and seller lookups
+Order-level lookups (order, customer, date) run on the orders before the
+items join, so they shuffle one row per order; product and seller lookups
+follow on the item rows; the multiplying location join comes last, so every
+shuffle before it moves at most one row per item.  Product and seller lookups
 are broadcast when a row-count check proves them small; the order, customer
-and date dimensions grow with the fact and are joined by shuffle, where
-adaptive execution can still broadcast them from measured sizes.  The dimensions passed in must
-already be written, so their keys are fixed.
+and date dimensions grow with the orders and are joined by shuffle, where
+adaptive execution can still broadcast them from measured sizes.  The
+dimensions passed in must already be written, so their keys are fixed.
 """
 
 from __future__ import annotations
@@ -52,6 +54,20 @@ def sales_fact(orders: DataFrame, items: DataFrame, dims: dict[str, DataFrame],
             "order_delivered_customer_date"
         ),
     )
+    # Keys that depend only on the order are resolved before the items join.
+    # A left join on order columns commutes with the items join, so the
+    # result is the same, but the customer and date lookups shuffle one row
+    # per order instead of one per item, and the item rows shuffle only once.
+    o = o.join(dims["dim_orders"].select("order_id", "order_key"), "order_id", "left")
+    o = o.join(
+        dims["dim_customers"].select(
+            "customer_id", "customer_key", F.col("customer_zip_code_prefix").alias("__customer_zip")
+        ),
+        "customer_id",
+        "left",
+    )
+    dates = dims["dim_dates"].select(F.col("full_date").alias("__full_date"), F.col("date_key").alias("order_date_key"))
+    o = o.join(dates, o["order_purchase_timestamp"] == dates["__full_date"], "left").drop("__full_date")
     i = items.select("order_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
     # Every order with each of its items, and item-less orders once.  Written
     # as an inner join plus an anti join rather than one left join, so that an
@@ -62,20 +78,10 @@ def sales_fact(orders: DataFrame, items: DataFrame, dims: dict[str, DataFrame],
     item_orders = i.select("order_id").distinct()
     itemless = o.join(item_orders, "order_id", "left_anti")
     rows = with_items.unionByName(itemless, allowMissingColumns=True)
-    rows = rows.join(dims["dim_orders"].select("order_id", "order_key"), "order_id", "left")
-    rows = rows.join(
-        dims["dim_customers"].select(
-            "customer_id", "customer_key", F.col("customer_zip_code_prefix").alias("__customer_zip")
-        ),
-        "customer_id",
-        "left",
-    )
     products = bounded_broadcast(dims["dim_products"].select("product_id", "product_key"))
     rows = rows.join(products, "product_id", "left")
     sellers = bounded_broadcast(dims["dim_sellers"].select("seller_id", "seller_key"))
     rows = rows.join(sellers, "seller_id", "left")
-    dates = dims["dim_dates"].select(F.col("full_date").alias("__full_date"), F.col("date_key").alias("order_date_key"))
-    rows = rows.join(dates, rows["order_purchase_timestamp"] == dates["__full_date"], "left")
     geo = locations.select(F.col("zip_code_prefix").alias("__zip"), "geolocation_key")
     rows = fan_out_join(rows, geo, "__customer_zip", "__zip", "left")
     return rows.select(
