@@ -212,3 +212,29 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in {r.source for r in rules}:
         wh.staging.overwrite(quality.passing_rows(staged[name], name, rules), f"validated/{STAGING_TABLES[name]}")
     return quality.rule_counts(staged, rules)
+
+
+def seller_late_delivery_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: share of delivered items that arrived late, and mean days late."""
+    i = Inputs(spark, source_dir)
+    return A.seller_late_delivery_share(i.current, i["order_items"])
+
+
+def state_pair_freight_per_kg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight per kilogram per (seller state, customer state) route."""
+    i = Inputs(spark, source_dir)
+    return A.state_pair_freight_per_kg(
+        i.current, i["order_items"], i["customers"], i["sellers"], i["products"], i["geolocation"]
+    )
+
+
+def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month item revenue growth per product category."""
+    i = Inputs(spark, source_dir)
+    return A.category_monthly_growth(i.current, i["order_items"], i["products"])
+
+
+def split_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders paid with several payment types and how their value splits."""
+    i = Inputs(spark, source_dir)
+    return A.split_payment_orders(i["payments"])

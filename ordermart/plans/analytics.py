@@ -415,3 +415,146 @@ def delivery_days(current: DataFrame, customers: DataFrame, geolocation: DataFra
     return order_customer_state(done, customers, geolocation).select(
         "state", calendar_days("order_purchase_timestamp", "order_delivered_customer_date").alias("days")
     )
+
+
+def seller_late_delivery_share(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: delivered items, those that arrived after the estimated date,
+    their share, and the mean calendar days late of the late ones."""
+    delivered = current.where(
+        (F.col("order_status") == "delivered")
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        "order_id",
+        calendar_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("days_late"),
+    )
+    late = F.col("days_late") > 0
+    return (
+        distinct_items(items).select("order_id", "seller_id")
+        .join(delivered, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_items"),
+            F.count_if(late).alias("late_items"),
+            F.avg(F.when(late, F.col("days_late"))).alias("avg_days_late"),
+        )
+        .select(
+            "seller_id",
+            F.col("delivered_items").cast("bigint"),
+            F.col("late_items").cast("bigint"),
+            round_ratio("late_items", "delivered_items", 4).alias("late_share"),
+            F.col("avg_days_late").cast("double"),
+        )
+    )
+
+
+def product_weights(staged_products: DataFrame) -> DataFrame:
+    """Per product id, the smallest positive weight recorded for it, in grams."""
+    return (
+        staged_products.where(F.col("product_weight_g") > 0)
+        .groupBy("product_id")
+        .agg(F.min("product_weight_g").alias("weight_g"))
+    )
+
+
+def state_pair_freight_per_kg(
+    current: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    geolocation: DataFrame,
+) -> DataFrame:
+    """Freight paid per kilogram shipped, per (seller state, customer state).
+
+    Items count when their freight is known and their product has a positive
+    weight.  Seller states are one row per seller and product weights one row
+    per product, so both lookups are small next to the items; the totals are
+    summed per state pair before anything is divided.
+    """
+    orders = order_customer_state(current, customers, geolocation).select(
+        "order_id", F.col("state").alias("customer_state")
+    )
+    seller_states = party_state(sellers, "seller_id", "seller_zip_code_prefix", geolocation).select(
+        "seller_id", F.col("state").alias("seller_state")
+    )
+    rows = (
+        distinct_items(items).where(F.col("freight_value").isNotNull())
+        .select("order_id", "product_id", "seller_id", "freight_value")
+        .join(product_weights(products), "product_id")
+        .join(orders, "order_id")
+        .join(seller_states, "seller_id", "left")
+        .withColumn("seller_state", F.coalesce("seller_state", F.lit(UNKNOWN)))
+    )
+    totals = rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight_value").cast(MONEY).alias("freight"),
+        (F.sum("weight_g") / F.lit(1000.0)).alias("weight_kg"),
+    )
+    return totals.select(
+        "seller_state",
+        "customer_state",
+        F.col("items").cast("bigint"),
+        "freight",
+        "weight_kg",
+        (F.col("freight").cast("double") / F.col("weight_kg")).alias("freight_per_kg"),
+    )
+
+
+def category_monthly_growth(current: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Item revenue per category and purchase month, with the revenue of the
+    calendar month before (NULL when the category sold nothing then) and the
+    growth in percent.
+
+    The previous month is found by joining each month to the month after it,
+    not by the previous row, so a month without sales is never skipped over.
+    Both sides are already one row per (category, month).
+    """
+    rows = _dated(current).select("order_id", month_start("order_purchase_timestamp").alias("month")).join(
+        distinct_items(items).select("order_id", "product_id", "price"), "order_id"
+    )
+    monthly = (
+        with_category(rows, products)
+        .groupBy("category", "month")
+        .agg(exact_sum("price").alias("revenue"))
+    )
+    previous = monthly.select(
+        "category", F.add_months("month", 1).alias("month"), F.col("revenue").alias("previous_revenue")
+    )
+    change = (F.col("revenue") - F.col("previous_revenue")) * 100
+    return monthly.join(previous, ["category", "month"], "left").select(
+        "category",
+        "month",
+        F.col("revenue").cast(MONEY),
+        F.col("previous_revenue").cast(MONEY),
+        round_money_ratio(change, "previous_revenue", 2).alias("growth_pct"),
+    )
+
+
+def split_payment_orders(payments: DataFrame) -> DataFrame:
+    """Orders paid with more than one payment type, one row per (order, type)
+    with that type's payments, value and share of the order's paid value.
+
+    Payments are first summed per (order, type), so the per-order step sees at
+    most one row per payment type even for an order with very many payments.
+    """
+    rows = distinct_payments(payments).select(
+        "order_id",
+        label_normal_form("payment_type").alias("payment_type"),
+        F.coalesce("payment_value", F.lit(0)).alias("payment_value"),
+    )
+    per_type = rows.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("payments"), exact_sum("payment_value").alias("value")
+    )
+    per_order = (
+        per_type.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("types"), F.sum("value").alias("order_value"))
+        .where(F.col("types") > 1)
+    )
+    return per_type.join(per_order, "order_id").select(
+        "order_id",
+        "payment_type",
+        F.col("payments").cast("bigint"),
+        F.col("value").cast(MONEY),
+        round_money_ratio("value", "order_value", 4).alias("share"),
+    )

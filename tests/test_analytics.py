@@ -32,6 +32,10 @@ UNORDERED = [
     "customer_state_mismatch",
     "referential_orphans_report",
     "quarantine_invalid_rows",
+    "seller_late_delivery_share",
+    "state_pair_freight_per_kg",
+    "category_monthly_growth",
+    "split_payment_orders",
 ]
 
 ORDERED = ["cumulative_monthly_revenue"]
