@@ -110,8 +110,9 @@ class ProductHistoryTable:
         else:
             merged = incoming.select("product_id", "at", "attrs")
         ensure_checkpoint_dir(self.spark)
-        merged = merged.withColumn(BUCKET, _bucket(self.buckets)).checkpoint(eager=True)
-        hist = versions(merged.drop(BUCKET)).withColumn(BUCKET, _bucket(self.buckets))
+        # Gathered by bucket so each bucket is written as a few files.
+        merged = merged.withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET).checkpoint(eager=True)
+        hist = versions(merged.drop(BUCKET)).withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET)
         for name, df in (("product_observations", merged), ("product_history", hist)):
             (
                 df.write.mode("overwrite")

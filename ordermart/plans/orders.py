@@ -10,7 +10,9 @@ number of times, gives the same table.
 
 The stored table is split into hash buckets of ``order_id``.  An upsert reads
 and rewrites only the buckets its batch touches (dynamic partition
-overwrite), so a small batch does not rewrite the whole history.
+overwrite), so a small batch does not rewrite the whole history.  Rows are
+gathered by bucket before each write, so a bucket is a few files, not one per
+task.
 """
 
 from __future__ import annotations
@@ -77,13 +79,16 @@ class CurrentOrdersTable:
         """Insert new orders and replace rows that a better row supersedes."""
         incoming = current_orders(batch).withColumn(BUCKET, _bucket(self.buckets))
         if not self.store.exists(self.name):
-            incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            incoming.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
             return
         stored = self.store.read(self.name)
         touched = incoming.select(BUCKET).distinct()
         existing = stored.join(touched, BUCKET, "left_semi").select(*ORDER_COLUMNS)
         merged = current_orders(existing.unionByName(incoming.select(*ORDER_COLUMNS)))
-        merged = merged.withColumn(BUCKET, _bucket(self.buckets))
+        # Rows are gathered by bucket (adaptive execution splits a large bucket
+        # and packs small ones), so each bucket is written as a few files
+        # rather than one file per task.
+        merged = merged.withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET)
         # The merged rows read the table they replace; a reliable checkpoint on
         # shared storage cuts that dependency before the overwrite.
         ensure_checkpoint_dir(self.spark)

@@ -56,6 +56,9 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace rows and schema; returns the stored table."""
+        if partition_by:
+            # A few files per partition value rather than one per task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -93,7 +93,8 @@ def stream_product_history(spark: SparkSession, folder: str, products: DataFrame
 def _replace_partitions(store: TableStore, name: str, key: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, _batch_id: int) -> None:
         (
-            batch.write.mode("overwrite")
+            batch.hint("rebalance", key)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(key)
             .parquet(store.path(name))
