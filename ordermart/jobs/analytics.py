@@ -238,3 +238,9 @@ def split_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders paid with several payment types and how their value splits."""
     i = Inputs(spark, source_dir)
     return A.split_payment_orders(i["payments"])
+
+
+def delivery_estimate_accuracy_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: share of delivered orders on time and mean days early."""
+    i = Inputs(spark, source_dir)
+    return A.delivery_estimate_accuracy_by_month(i.current)

@@ -558,3 +558,33 @@ def split_payment_orders(payments: DataFrame) -> DataFrame:
         F.col("value").cast(MONEY),
         round_money_ratio("value", "order_value", 4).alias("share"),
     )
+
+
+def delivery_estimate_accuracy_by_month(current: DataFrame) -> DataFrame:
+    """Per purchase month of delivered orders: orders, those delivered on or
+    before the estimated date, their share, and the mean calendar days by
+    which the estimate exceeded the delivery (negative when late)."""
+    rows = current.where(
+        (F.col("order_status") == "delivered")
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        month_start("order_purchase_timestamp").alias("month"),
+        calendar_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_early"),
+    )
+    return (
+        rows.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("delivered"),
+            F.count_if(F.col("days_early") >= 0).alias("on_time"),
+            F.avg("days_early").alias("avg_days_early"),
+        )
+        .select(
+            "month",
+            F.col("delivered").cast("bigint"),
+            F.col("on_time").cast("bigint"),
+            round_ratio("on_time", "delivered", 4).alias("on_time_share"),
+            F.col("avg_days_early").cast("double"),
+        )
+    )

@@ -36,6 +36,7 @@ UNORDERED = [
     "state_pair_freight_per_kg",
     "category_monthly_growth",
     "split_payment_orders",
+    "delivery_estimate_accuracy_by_month",
 ]
 
 ORDERED = ["cumulative_monthly_revenue"]
