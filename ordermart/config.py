@@ -56,6 +56,32 @@ def build_session(
     return spark
 
 
+def partition_settings(
+    input_bytes: int,
+    target_bytes: int = 256 * 1024 * 1024,
+    scan_bytes: int = 512 * 1024 * 1024,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Scan and shuffle sizing for a run over ``input_bytes`` of input.
+
+    Scan splits are ``scan_bytes`` each.  A shuffle starts with enough
+    partitions for the whole input at ``target_bytes`` apiece (the sales fact
+    is about as large as its inputs), but at most ``max_partitions``: shuffle
+    bookkeeping grows with map tasks times reduce partitions, so beyond that
+    partitions grow instead and sort-based shuffle spills them.  Adaptive
+    execution coalesces partitions toward ``target_bytes`` for smaller stages
+    and splits those above ``target_bytes`` and five times the median.
+    """
+    partitions = min(max_partitions, max(1, -(-int(input_bytes) // int(target_bytes))))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)

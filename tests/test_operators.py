@@ -84,3 +84,14 @@ def test_value_ranks_match_rank_over_whole_table(spark):
         w = Window.orderBy(key)
         expected = {r["v"]: r["rank"] for r in df.withColumn("rank", F.rank().over(w)).distinct().collect()}
         assert got == expected
+
+
+def test_partition_settings_cover_the_input_at_the_target_size():
+    from ordermart.config import partition_settings
+
+    conf = partition_settings(10 * 1024**4)
+    assert conf["spark.sql.shuffle.partitions"] == str(10 * 1024**4 // (256 * 1024**2))
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(512 * 1024**2)
+    assert partition_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
+    assert partition_settings(1)["spark.sql.shuffle.partitions"] == "1"
+    assert partition_settings(10, target_bytes=3)["spark.sql.shuffle.partitions"] == "4"
