@@ -9,8 +9,9 @@ nothing (at-least-once delivery, exactly-once effect):
 * product extracts -> product history (recomputed per touched product, so
   late extracts land at their own time);
 * order items -> revenue per purchase day, as a stateful aggregation with no
-  watermark, so late items still update their day; each batch replaces the
-  partitions of the days it changed with their full new totals;
+  watermark (its state is one row per day), so late items still update their
+  day; each batch replaces the partitions of the days it changed with their
+  full new totals; purchase times are written once and joined per batch;
 * payments -> distinct payments per normalised type; re-sent rows are
   dropped by streaming de-duplication whose seen keys live in the checkpoint.
 
@@ -108,7 +109,12 @@ def stream_daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, ro
     """Item revenue per purchase day, updated as (late) items arrive."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     store = TableStore(spark, root)
-    purchased = purchase_times(orders).where(F.col("purchase_time").isNotNull())
+    # The purchase time of every order is written once before the stream
+    # starts, so each micro-batch joins a compact stored table instead of
+    # aggregating all orders again.
+    purchased = store.overwrite(
+        purchase_times(orders).where(F.col("purchase_time").isNotNull()), "order_purchase_times"
+    )
     items = feed(spark, folder, "order_items", file_glob, max_files_per_trigger)
     daily = (
         items.join(purchased, "order_id")
