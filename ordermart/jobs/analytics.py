@@ -244,3 +244,9 @@ def delivery_estimate_accuracy_by_month(spark: SparkSession, source_dir: str) ->
     """Per purchase month: share of delivered orders on time and mean days early."""
     i = Inputs(spark, source_dir)
     return A.delivery_estimate_accuracy_by_month(i.current)
+
+
+def seller_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: active, first-time and lapsed sellers."""
+    i = Inputs(spark, source_dir)
+    return A.seller_activity_by_month(i.current, i["order_items"])

@@ -588,3 +588,41 @@ def delivery_estimate_accuracy_by_month(current: DataFrame) -> DataFrame:
             F.col("avg_days_early").cast("double"),
         )
     )
+
+
+def seller_activity_by_month(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Per purchase month in which any seller sold: the active sellers, those
+    selling for the first time, and those that sold the month before but not
+    in this month.
+
+    Everything works on the distinct (seller, month) pairs, at most one row per
+    seller and month however many items a seller has; the month before comes
+    from the calendar, so a gap month counts as not selling.
+    """
+    active = (
+        _dated(current).select("order_id", month_start("order_purchase_timestamp").alias("month"))
+        .join(distinct_items(items).select("order_id", "seller_id"), "order_id")
+        .select("seller_id", "month")
+        .distinct()
+    )
+    first = active.groupBy("seller_id").agg(F.min("month").alias("first_month"))
+    counts = (
+        active.join(first, "seller_id")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("active_sellers"),
+            F.count_if(F.col("month") == F.col("first_month")).alias("new_sellers"),
+        )
+    )
+    lapsed = (
+        active.select("seller_id", F.add_months("month", 1).alias("month"))
+        .join(active, ["seller_id", "month"], "left_anti")
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("lapsed_sellers"))
+    )
+    return counts.join(lapsed, "month", "left").select(
+        "month",
+        F.col("active_sellers").cast("bigint"),
+        F.col("new_sellers").cast("bigint"),
+        F.coalesce("lapsed_sellers", F.lit(0)).cast("bigint").alias("lapsed_sellers"),
+    )

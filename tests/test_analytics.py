@@ -37,6 +37,7 @@ UNORDERED = [
     "category_monthly_growth",
     "split_payment_orders",
     "delivery_estimate_accuracy_by_month",
+    "seller_activity_by_month",
 ]
 
 ORDERED = ["cumulative_monthly_revenue"]
