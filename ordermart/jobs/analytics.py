@@ -250,3 +250,9 @@ def seller_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: active, first-time and lapsed sellers."""
     i = Inputs(spark, source_dir)
     return A.seller_activity_by_month(i.current, i["order_items"])
+
+
+def category_basket_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders with category a that also contain category b."""
+    i = Inputs(spark, source_dir)
+    return A.category_basket_attach_rate(i["order_items"], i["products"])

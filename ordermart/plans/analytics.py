@@ -261,13 +261,18 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct (order_id, category) pairs of the items."""
+    return with_category(items.select("order_id", "product_id"), products).select("order_id", "category").distinct()
+
+
 def category_pair_cooccurrence(items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders containing both categories of each unordered pair.
 
     Each order is first reduced to its distinct categories, so an order with
     many items contributes at most one row per category to the self-join.
     """
-    baskets = with_category(items.select("order_id", "product_id"), products).select("order_id", "category").distinct()
+    baskets = order_categories(items, products)
     a = baskets.select("order_id", F.col("category").alias("category_a"))
     b = baskets.select("order_id", F.col("category").alias("category_b"))
     return (
@@ -626,3 +631,30 @@ def seller_activity_by_month(current: DataFrame, items: DataFrame) -> DataFrame:
         F.col("new_sellers").cast("bigint"),
         F.coalesce("lapsed_sellers", F.lit(0)).cast("bigint").alias("lapsed_sellers"),
     )
+
+
+def category_basket_attach_rate(items: DataFrame, products: DataFrame) -> DataFrame:
+    """For each ordered pair of categories (a, b) bought together: orders with
+    both, orders with a, and the share of a's orders that also contain b.
+
+    Built from the unordered pair counts (each order contributes at most one
+    row per pair of its distinct categories), mirrored into both directions
+    and joined with the per-category order counts, a table of one row per
+    category.
+    """
+    pairs = category_pair_cooccurrence(items, products)
+    directed = pairs.select("category_a", "category_b", "orders").unionByName(
+        pairs.select(
+            F.col("category_b").alias("category_a"), F.col("category_a").alias("category_b"), "orders"
+        )
+    )
+    per_category = order_categories(items, products).groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders_with_a")
+    )
+    return directed.join(per_category.withColumnRenamed("category", "category_a"), "category_a").select(
+        "category_a",
+        "category_b",
+        F.col("orders").cast("bigint").alias("orders_with_both"),
+        F.col("orders_with_a").cast("bigint"),
+        round_ratio("orders", "orders_with_a", 4).alias("attach_rate"),
+    )

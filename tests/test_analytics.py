@@ -38,6 +38,7 @@ UNORDERED = [
     "split_payment_orders",
     "delivery_estimate_accuracy_by_month",
     "seller_activity_by_month",
+    "category_basket_attach_rate",
 ]
 
 ORDERED = ["cumulative_monthly_revenue"]
