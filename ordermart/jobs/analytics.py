@@ -256,3 +256,9 @@ def category_basket_attach_rate(spark: SparkSession, source_dir: str) -> DataFra
     """Share of orders with category a that also contain category b."""
     i = Inputs(spark, source_dir)
     return A.category_basket_attach_rate(i["order_items"], i["products"])
+
+
+def customer_repeat_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: median and mean days between a person's consecutive orders."""
+    i = Inputs(spark, source_dir)
+    return A.customer_repeat_interval(i.current, i["customers"], i["geolocation"])

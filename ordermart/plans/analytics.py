@@ -381,7 +381,12 @@ def category_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     Values are first counted per (group, value), so a large group is reduced
     to its distinct values before the ordered pass that locates the middle.
     """
-    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    return medians_of_counts(rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n")), group, value)
+
+
+def medians_of_counts(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median per ``group`` from rows (group, value, n): ``n`` copies of
+    ``value``.  The ordered pass only sees the distinct values of a group."""
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy(group)
     located = counts.select(
@@ -658,3 +663,54 @@ def category_basket_attach_rate(items: DataFrame, products: DataFrame) -> DataFr
         F.col("orders_with_a").cast("bigint"),
         round_ratio("orders", "orders_with_a", 4).alias("attach_rate"),
     )
+
+
+def customer_repeat_interval(current: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Per location state of a person's home zip (``UNKNOWN`` when none): the
+    people with more than one dated order, their intervals between consecutive
+    orders, and the median and mean calendar days of those intervals.
+
+    Orders are first counted per (person, purchase day), so however many
+    orders one person places, the per-person ordered pass sees at most one row
+    per calendar day.  Orders on the same day are intervals of 0 days; each
+    day after the first adds one interval to the day before.  The mean needs
+    no ordering at all: a person's intervals add up to the days between the
+    first and last purchase.
+    """
+    days = (
+        person_orders(_dated(current), customers)
+        .groupBy("customer_unique_id", F.to_date("order_purchase_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_person = days.groupBy("customer_unique_id").agg(
+        (F.sum("n") - 1).alias("intervals"),
+        F.datediff(F.max("day"), F.min("day")).alias("span"),
+    ).where(F.col("intervals") > 0)
+    step = Window.partitionBy("customer_unique_id").orderBy("day")
+    stepped = days.withColumn("gap", F.datediff("day", F.lag("day").over(step)))
+    gaps = stepped.where(F.col("n") > 1).select(
+        "customer_unique_id", F.lit(0).alias("gap"), (F.col("n") - 1).alias("n")
+    ).unionByName(stepped.where(F.col("gap").isNotNull()).select("customer_unique_id", "gap", F.lit(1).alias("n")))
+    states = party_state(customers, "customer_unique_id", "customer_zip_code_prefix", geolocation).select(
+        "customer_unique_id", F.coalesce("state", F.lit(UNKNOWN)).alias("state")
+    )
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.join(states, "customer_unique_id", "left").withColumn(
+            "state", F.coalesce("state", F.lit(UNKNOWN))
+        )
+
+    counts = located(gaps).groupBy("state", "gap").agg(F.sum("n").alias("n"))
+    medians = medians_of_counts(counts, "state", "gap")
+    totals = located(per_person).groupBy("state").agg(
+        F.count(F.lit(1)).alias("repeat_buyers"),
+        F.sum("intervals").alias("intervals"),
+        F.sum("span").alias("days"),
+    )
+    return totals.join(medians, "state").select(
+        "state",
+        F.col("repeat_buyers").cast("bigint"),
+        F.col("intervals").cast("bigint"),
+        F.col("median").alias("median_days"),
+        round_ratio("days", "intervals", 4).alias("mean_days"),
+    )

@@ -39,6 +39,7 @@ UNORDERED = [
     "delivery_estimate_accuracy_by_month",
     "seller_activity_by_month",
     "category_basket_attach_rate",
+    "customer_repeat_interval",
 ]
 
 ORDERED = ["cumulative_monthly_revenue"]
