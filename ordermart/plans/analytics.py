@@ -261,26 +261,39 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct (order_id, category) pairs of the items."""
-    return with_category(items.select("order_id", "product_id"), products).select("order_id", "category").distinct()
+def order_baskets(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order, the sorted array of its distinct item categories.
+
+    The array is bounded by the number of categories however many items an
+    order holds, and the set is built map-side before the shuffle.
+    """
+    return with_category(items.select("order_id", "product_id"), products).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("category")).alias("basket")
+    )
 
 
 def category_pair_cooccurrence(items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders containing both categories of each unordered pair.
 
-    Each order is first reduced to its distinct categories, so an order with
-    many items contributes at most one row per category to the self-join.
+    Orders are counted per distinct basket first, so the pairs of a basket are
+    listed once for all orders sharing it (single-category orders list none),
+    and the pair counts are those listings weighted by the order counts.
     """
-    baskets = order_categories(items, products)
-    a = baskets.select("order_id", F.col("category").alias("category_a"))
-    b = baskets.select("order_id", F.col("category").alias("category_b"))
-    return (
-        a.join(b, "order_id")
-        .where(F.col("category_a") < F.col("category_b"))
-        .groupBy("category_a", "category_b")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
-    )
+    kinds = (
+        order_baskets(items, products)
+        .where(F.size("basket") > 1)
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    def later(a: Column, i: Column) -> Column:
+        """Pairs of category ``a`` (at index ``i``) with each category after it."""
+        return F.transform(
+            F.slice("basket", i + 2, F.size("basket") - i - 1),
+            lambda b: F.struct(a.alias("category_a"), b.alias("category_b")),
+        )
+
+    pairs = kinds.select(F.explode(F.flatten(F.transform("basket", later))).alias("p"), "orders")
+    return pairs.groupBy("p.category_a", "p.category_b").agg(F.sum("orders").cast("bigint").alias("orders"))
 
 
 def seller_customer_distance(
@@ -642,10 +655,9 @@ def category_basket_attach_rate(items: DataFrame, products: DataFrame) -> DataFr
     """For each ordered pair of categories (a, b) bought together: orders with
     both, orders with a, and the share of a's orders that also contain b.
 
-    Built from the unordered pair counts (each order contributes at most one
-    row per pair of its distinct categories), mirrored into both directions
-    and joined with the per-category order counts, a table of one row per
-    category.
+    Built from the unordered pair counts, mirrored into both directions and
+    joined with the per-category order counts, a table of one row per
+    category; both come from the same per-order baskets.
     """
     pairs = category_pair_cooccurrence(items, products)
     directed = pairs.select("category_a", "category_b", "orders").unionByName(
@@ -653,8 +665,11 @@ def category_basket_attach_rate(items: DataFrame, products: DataFrame) -> DataFr
             F.col("category_b").alias("category_a"), F.col("category_a").alias("category_b"), "orders"
         )
     )
-    per_category = order_categories(items, products).groupBy("category").agg(
-        F.count(F.lit(1)).alias("orders_with_a")
+    per_category = (
+        order_baskets(items, products)
+        .select(F.explode("basket").alias("category"))
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("orders_with_a"))
     )
     return directed.join(per_category.withColumnRenamed("category", "category_a"), "category_a").select(
         "category_a",
