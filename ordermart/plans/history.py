@@ -16,10 +16,11 @@ extracts again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.config import ensure_checkpoint_dir
+from ordermart.operators.sequence import time_cuts, with_neighbours
 from ordermart.functions.normalize import text_or_unknown, zero_if_null
 from ordermart.sources.tables import TableStore
 
@@ -59,18 +60,24 @@ def reduce_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product_id", "at").agg(best)
 
 
-def versions(obs: DataFrame) -> DataFrame:
-    """Collapse time-ordered observations into validity ranges."""
-    by_time = Window.partitionBy("product_id").orderBy("at")
-    changed = obs.withColumn("prev", F.lag("attrs").over(by_time)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("attrs"))
+def versions(obs: DataFrame, cuts: list[float] | None = None) -> DataFrame:
+    """Collapse time-ordered observations into validity ranges.
+
+    The previous tuple and the next version's start come from
+    :func:`with_neighbours`, which splits a product's timeline at ``cuts``
+    (quantiles of ``at`` over all observations by default), so a product with
+    a great many extracts is walked in many tasks rather than sorted in one.
+    """
+    if cuts is None:
+        cuts = time_cuts(obs, "at")
+    changed = with_neighbours(obs, ["product_id"], "at", prev=["attrs"], cuts=cuts).where(
+        F.col("prev_attrs").isNull() | (F.col("prev_attrs") != F.col("attrs"))
     )
-    nxt = F.lead("at").over(by_time)
-    return changed.select(
+    return with_neighbours(changed.drop("prev_attrs"), ["product_id"], "at", nxt=["at"], cuts=cuts).select(
         "product_id",
         *[F.col(f"attrs.{c}").alias(c) for c in ATTRIBUTES],
         F.col("at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        F.col("next_at").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

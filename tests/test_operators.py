@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import bounded_broadcast, fan_out_join, is_bounded
 from ordermart.operators.ranking import best_row_per_key, top_k_per_group, value_ranks
+from ordermart.operators.sequence import time_cuts, with_neighbours
 
 
 def _rows(df):
@@ -86,6 +87,32 @@ def test_value_ranks_match_rank_over_whole_table(spark):
         assert got == expected
 
 
+def _sequence_rows(spark):
+    rows = [("hot", i, f"v{i}") for i in range(0, 200, 3)]
+    rows += [("cold", 5, "a"), ("cold", 1, "b"), ("cold", None, "c"), ("one", 7, "d")]
+    rows += [(None, 2, "e"), (None, 9, "f"), ("hot", None, "g")]
+    return spark.createDataFrame(rows, "k string, t int, v string")
+
+
+def test_with_neighbours_matches_lag_and_lead_over_whole_keys(spark):
+    df = _sequence_rows(spark)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first())
+    plain = df.select("k", "t", "v", F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"))
+    for cuts in (None, [], [10.0, 50.0, 51.0, 120.0], [-5.0, 500.0]):
+        got = with_neighbours(df, ["k"], "t", prev=["v"], nxt=["t"], cuts=cuts)
+        assert got.columns == plain.columns
+        assert _rows(got) == _rows(plain)
+
+
+def test_time_cuts_split_a_hot_key_into_ranges(spark):
+    df = _sequence_rows(spark)
+    cuts = time_cuts(df, "t", ranges=8)
+    assert cuts == sorted(cuts) and 1 < len(cuts) <= 7
+    ts = spark.createDataFrame([(1, "2020-01-01 00:00:00"), (2, "2021-06-01 12:00:00")], "k int, t string")
+    ts = ts.withColumn("t", F.to_timestamp("t"))
+    assert len(time_cuts(ts, "t", ranges=2)) == 1
+
+
 def test_partition_settings_cover_the_input_at_the_target_size():
     from ordermart.config import partition_settings
 
