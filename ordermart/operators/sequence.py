@@ -17,6 +17,9 @@ in three bounded steps:
 
 The ordering column must be unique within a key (rows tied on it have no
 defined neighbour order).  NULL orders first, as in an ascending window.
+
+Without cuts (no key above :data:`HOT_KEY_ROWS`, see :func:`cuts_if_hot`) the
+plain per-key window is used: it is exact and needs one shuffle.
 """
 
 from __future__ import annotations
@@ -49,6 +52,20 @@ def time_cuts(df: DataFrame, order_col: str, ranges: int | None = None) -> list[
     return sorted({x for x in (found or []) if x is not None and math.isfinite(x)})
 
 
+# Rows one window task may sort for a single key before the key is split.
+HOT_KEY_ROWS = 2_000_000
+
+
+def cuts_if_hot(
+    df: DataFrame, keys: Sequence[str], order_col: str, hot_rows: int = HOT_KEY_ROWS, ranges: int | None = None
+) -> list[float]:
+    """Cuts from :func:`time_cuts` when some key holds more than ``hot_rows``
+    rows, else none.  The largest key is found by a partial aggregate (one row
+    per key crosses the shuffle)."""
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return time_cuts(df, order_col, ranges) if largest > hot_rows else []
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,20 +83,24 @@ def with_neighbours(
     cuts to several calls over related tables to scan for them once.
     """
     keys = list(keys)
+    p_name, n_name = prefix
     if cuts is None:
         cuts = time_cuts(df, order_col)
-    if cuts:
-        ranged = Bucketizer(
-            splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
-        ).transform(df.withColumn("__d", _as_double(df, order_col)))
-    else:
-        ranged = df.withColumn("__d", F.lit(None)).withColumn("__b", F.lit(0.0))
+    if not cuts:
+        whole = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
+        return df.select(
+            *df.columns,
+            *[F.lag(c).over(whole).alias(p_name + c) for c in prev],
+            *[F.lead(c).over(whole).alias(n_name + c) for c in nxt],
+        )
+    ranged = Bucketizer(
+        splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
+    ).transform(df.withColumn("__d", _as_double(df, order_col)))
     ranged = ranged.withColumn(
         "__r", F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("__b").cast("int"))
     ).drop("__d", "__b")
 
     local = Window.partitionBy(*keys, "__r").orderBy(F.col(order_col).asc_nulls_first())
-    p_name, n_name = prefix
     ranged = ranged.withColumn("__first", F.lag(F.lit(1)).over(local).isNull()).withColumn(
         "__last", F.lead(F.lit(1)).over(local).isNull()
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.config import ensure_checkpoint_dir
-from ordermart.operators.sequence import time_cuts, with_neighbours
+from ordermart.operators.sequence import HOT_KEY_ROWS, cuts_if_hot, with_neighbours
 from ordermart.functions.normalize import text_or_unknown, zero_if_null
 from ordermart.sources.tables import TableStore
 
@@ -60,19 +60,24 @@ def reduce_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product_id", "at").agg(best)
 
 
-def versions(obs: DataFrame, cuts: list[float] | None = None) -> DataFrame:
+def versions(obs: DataFrame, cuts: list[float] | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Collapse time-ordered observations into validity ranges.
 
     The previous tuple and the next version's start come from
-    :func:`with_neighbours`, which splits a product's timeline at ``cuts``
-    (quantiles of ``at`` over all observations by default), so a product with
-    a great many extracts is walked in many tasks rather than sorted in one.
+    :func:`with_neighbours`.  When a product has more than ``hot_rows``
+    observations its timeline is split at ``cuts`` (quantiles of ``at`` over
+    all observations by default), so it is walked in many tasks rather than
+    sorted in one; otherwise each product is one plain window.
     """
     if cuts is None:
-        cuts = time_cuts(obs, "at")
+        cuts = cuts_if_hot(obs, ["product_id"], "at", hot_rows)
     changed = with_neighbours(obs, ["product_id"], "at", prev=["attrs"], cuts=cuts).where(
         F.col("prev_attrs").isNull() | (F.col("prev_attrs") != F.col("attrs"))
     )
+    if cuts:
+        # The split walk reads its input twice; cut the first walk's lineage.
+        ensure_checkpoint_dir(obs.sparkSession)
+        changed = changed.checkpoint(eager=True)
     return with_neighbours(changed.drop("prev_attrs"), ["product_id"], "at", nxt=["at"], cuts=cuts).select(
         "product_id",
         *[F.col(f"attrs.{c}").alias(c) for c in ATTRIBUTES],

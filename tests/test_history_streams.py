@@ -73,5 +73,5 @@ def test_versions_of_a_hot_product_equal_one_window_per_product(spark):
     )
     obs = reduce_observations(raw)
     expected = sorted(map(tuple, _plain_versions(obs).collect()))
-    for cuts in (None, []):
-        assert sorted(map(tuple, versions(obs, cuts=cuts).collect())) == expected
+    for cuts, hot_rows in ((None, 10), (None, 10_000), ([], 10)):
+        assert sorted(map(tuple, versions(obs, cuts=cuts, hot_rows=hot_rows).collect())) == expected
