@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import components
+from ordermart.llm.frequencies import slot_frequencies
 from ordermart.llm.storage import stored
 from ordermart.llm.words import mixed, split_words, steps, window_hashes
 
@@ -37,7 +38,6 @@ BANDS, ROWS = 10, 4
 GROUP = 1024  # members of a bucket that one tree spans
 CENTRES = 16
 
-_SLICE = 1 << 14
 _DRAWS = 1 << 16
 _random = np.random.default_rng(20)
 # Of each slot of random draws: two Gamma(2, 1) variables and a uniform one.
@@ -60,33 +60,10 @@ def shingles(texts: pa.Array) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[start:end], end - start) if end > start else hashes[:0]
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task over texts: in how many of them each slot occurs."""
-    counts, n = np.zeros(SLOTS, np.int64), 0
-    for batch in steps(batches):
-        for own in shingles(batch.column("text")):
-            counts[np.unique(own % np.uint64(SLOTS)).astype(np.int64)] += 1
-        n += len(batch)
-    slices = counts.reshape(-1, _SLICE)
-    yield pa.record_batch(
-        [pa.array(range(len(slices)), pa.int32()), pa.array([n] * len(slices), pa.int64()), pa.array([x.tobytes() for x in slices], pa.binary())],
-        ["slice", "n", "counts"],
-    )
-
-
-def _summed(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
-    return pa.table({"slice": table.column("slice")[:1], "n": pa.array([sum(table.column("n").to_pylist())]), "counts": pa.array([total.tobytes()], pa.binary())})
-
-
 def slot_weights(documents: DataFrame) -> np.ndarray:
     """The rarity of the shingles of each slot: one and the decimal logarithm of the share of texts, inverted."""
-    schema = "slice int, n bigint, counts binary"
-    rows = documents.select("text").mapInArrow(_frequencies, schema).groupBy("slice").applyInArrow(_summed, schema).collect()
-    counts = np.zeros(SLOTS, np.int64)
-    for row in rows:
-        counts[row["slice"] * _SLICE : (row["slice"] + 1) * _SLICE] = np.frombuffer(row["counts"], np.int64)
-    return 1 + np.log10((1 + max((row["n"] for row in rows), default=0)) / (1 + counts))
+    n, counts = slot_frequencies(documents, shingles, SLOTS)
+    return 1 + np.log10((1 + n) / (1 + counts))
 
 
 def weighted(own: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

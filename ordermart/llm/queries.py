@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.chat_perspectives import rotate_perspectives
+from ordermart.llm.decontamination import benchmark_matches
+from ordermart.llm.language_id import identify_languages
 from ordermart.llm.near_duplicates import near_duplicate_classes
+from ordermart.llm.quality import GOOD, fit_quality, is_held_out, score_quality
 from ordermart.llm.repeated_passages import remove_repeated_passages
 from ordermart.llm.source_mixing import mix_sources
+from ordermart.llm.token_packing import pack_documents
+from ordermart.llm.tokenizing import default_tokenizer
 from ordermart.llm.vector_search import scaled_floor, top_inner_products
 from ordermart.llm.web_archives import read_archives, write_archives
 
@@ -48,3 +54,33 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicate_classes(_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return benchmark_matches(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of each document, learned from the labels of three quarters of the ids."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    model = fit_quality(documents, labels.where(~is_held_out(F.col("doc_id"))))
+    return score_quality(documents, model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each page, with text models from the labelled documents."""
+    return identify_languages(_table(spark, source_dir, "pages"), _table(spark, source_dir, "documents"))
+
+
+def packed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as packed token matrices; returns what each row of the matrices holds."""
+    _, manifest = pack_documents(_table(spark, source_dir, "documents"), default_tokenizer())
+    return manifest
+
+
+def chat_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation from the point of view of each participant."""
+    return rotate_perspectives(_table(spark, source_dir, "conversations"))
