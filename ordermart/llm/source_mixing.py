@@ -26,6 +26,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_hash() -> Column:
+    """What decides on a document's place in the mix; also tells rows without an id apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def source_targets(sources: DataFrame, share: float, cap: float, weights: tuple[float, ...]) -> DataFrame:
     """Target size of each source; ``sources`` has ``source`` and ``source_size``, a row each.
 
@@ -97,13 +102,13 @@ def mix_sources(
 ) -> DataFrame:
     """How much of each document a mix of all sources takes.
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` of the source, ``copies`` and ``taken`` (words, repeats counted).  A NULL text has no
-    words; NULL is a source of its own.  Which documents a mix takes depends on
+    Returns ``doc_id``, ``hash`` (``row_hash`` of the document), ``source``,
+    ``size`` (words), ``source_size``, ``target`` of the source, ``copies`` and
+    ``taken`` (words, repeats counted).  A NULL text has no words; NULL is a source of its own.  Which documents a mix takes depends on
     their id and text alone, so equal rows are taken alike and reruns agree.
     """
     sizes = stored(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("hash")),
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_hash().alias("hash")),
         "mix-sizes",
     )
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), share, cap, weights)
@@ -111,5 +116,5 @@ def mix_sources(
     budget = F.col("target") - F.col("whole") * F.col("source_size")
     copies = F.col("whole") + F.col("more").cast("long")
     return take_by_hash(sizes, targets.withColumn("whole", whole).withColumn("budget", budget)).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "hash", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )

@@ -22,7 +22,7 @@ from ordermart.llm.words import IN_WORD, Words, bytes_of
 #: The split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII; next to it, the spaces of a text may group in other ways.
-_OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
+_OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))))
 
 
 class Tokenizer:
