@@ -34,7 +34,7 @@ from ordermart.llm.words import mixed, split_words, steps, window_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 SLOTS = 1 << 18
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 14, 4  # two texts of similarity 0.8 miss each other in all bands once in 1,500 times
 GROUP = 1024  # members of a bucket that one tree spans
 CENTRES = 16
 
