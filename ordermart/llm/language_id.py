@@ -126,7 +126,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     hosts = stored(hosts, "hosts")
     domains = hosts.groupBy("domain").agg(added("of_host").alias("of_domain"))
     suffixes = hosts.groupBy("suffix").agg(added("of_host").alias("of_suffix"))
-    total = [float(x) for x in hosts.agg(added("of_host").alias("n")).first()["n"] or [0.0] * len(names)]
+    total = [x or 0.0 for x in hosts.agg(added("of_host").alias("n")).first()["n"]]
     hosts = hosts.join(domains, "domain").join(suffixes, "suffix").select("host", "of_host", "of_domain", "of_suffix")
     marks = evidence.groupBy("declared").agg(sums.alias("of_declared"))
     everywhere = F.array(*map(F.lit, total))

@@ -89,9 +89,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, bound: int = TRAINING_R
         documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality")
         .mapInArrow(measure, "quality double, values array<double>").toArrow()
     )
-    values = np.array(rows.column("values").combine_chunks().flatten()).reshape(len(rows), -1)
-    if not len(rows):
-        values = np.zeros((0, text_statistics(pa.array([""])).shape[1]))
+    width = text_statistics(pa.array([""])).shape[1]
+    values = rows.column("values").combine_chunks().flatten().to_numpy().reshape(-1, width)
     order = np.lexsort(values.T)  # the order in which tasks end must not matter
     return fit_trees(values[order], rows.column("quality").to_numpy()[order])
 
