@@ -231,7 +231,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, bundle_bytes: in
 
 def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of the bundles that the index names, frame by frame."""
-    return index.select("bundle").distinct().mapInArrow(_read(folder, with_payload), RECORD)
+    # A name is short, but there is a whole bundle to read behind it: names are spread over a fixed number of tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.select("bundle").distinct().repartition(tasks, "bundle").mapInArrow(_read(folder, with_payload), RECORD)
 
 
 def find_records(index: DataFrame, folder: str) -> DataFrame:

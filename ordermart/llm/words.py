@@ -60,7 +60,7 @@ class Words:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64; kept for the next batch."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, STEP_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
