@@ -163,8 +163,8 @@ def warehouse_entry_point(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dim(name: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return published_build(spark, source_dir).read(name)
+    def job(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+        return published_build(spark, source_dir, as_of=as_of).read(name)
 
     job.__name__ = name
     return job

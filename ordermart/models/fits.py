@@ -17,7 +17,10 @@ from ordermart.plans.lookups import distinct_items, with_category
 
 
 def two_feature_least_squares(rows: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
-    """Ordinary least squares ``y = a + b1 x1 + b2 x2``; one row with the coefficients."""
+    """Ordinary least squares ``y = a + b1 x1 + b2 x2``; one row with the coefficients.
+
+    They are NULL where the features don't determine them, as when one is constant.
+    """
     s = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(y).alias("my"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"),
@@ -25,8 +28,8 @@ def two_feature_least_squares(rows: DataFrame, y: str, x1: str, x2: str) -> Data
         F.covar_pop(x1, x2).alias("s12"), F.covar_pop(x1, y).alias("s1y"), F.covar_pop(x2, y).alias("s2y"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det
-    b2 = (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det
+    b1 = F.try_divide(F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12"), det)
+    b2 = F.try_divide(F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12"), det)
     return s.select(
         (F.col("my") - b1 * F.col("m1") - b2 * F.col("m2")).alias("intercept"),
         b1.alias("b1"),

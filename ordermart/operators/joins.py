@@ -1,58 +1,33 @@
-"""Join helpers that keep shuffles and hot keys under control.
-
-``bounded_broadcast`` broadcasts a side only after proving it is small: it
-counts at most ``max_rows + 1`` rows, so the check itself is cheap and stops
-early on a large table.  Beyond the bound the join stays a shuffle join, where
-adaptive execution can still pick a broadcast from measured sizes.
-
-``fan_out_join`` is for lookups where one key matches many rows (a zip with
-many location points).  A hot key makes the *output* of one task explode,
-which adaptive skew handling cannot see because it measures the inputs.  When
-the many-side is too large to broadcast, the left side is spread over
-``salts`` sub-keys and the right side is copied once per sub-key, so a hot key
-is joined by ``salts`` tasks instead of one.
+"""A join for lookups where one key matches many rows, such as the points of a zip.
+
+The many-side is first gathered to one row per key, so the join itself moves
+and matches one row for each row of the left side.  Adaptive execution sees the
+true sizes of both inputs: it broadcasts a small one and splits a hot key of the
+left side over several tasks.  Only then do rows multiply, where they stand.
+The rows of one key have to fit a task; the left side may hold any number of
+rows of a key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-_SALT = "__salt"
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when proven small, else unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
 
-def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salts: int = 32,
-) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
     """Equi-join ``left.left_key = right.right_key`` where a key may match many rows.
 
     Returns ``left``'s columns followed by ``right``'s (the right key kept).
     NULL keys never match; with ``how='left'`` they keep one row of NULLs.
     """
-    if is_bounded(right, max_broadcast_rows):
-        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
-    salted_left = left.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    matches = (
+        right.where(F.col(right_key).isNotNull())
+        .groupBy(F.col(right_key).alias("__key"))
+        .agg(F.collect_list(F.struct(*right.columns)).alias("__matches"))
     )
-    copies = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    cond: Column = (salted_left[left_key] == copies[right_key]) & (
-        salted_left[_SALT] == copies[_SALT]
+    spread = F.explode_outer if how == "left" else F.explode
+    return (
+        left.join(matches, left[left_key] == matches["__key"], how)
+        .select(*(left[c] for c in left.columns), spread("__matches").alias("__match"))
+        .select(*left.columns, *(F.col(f"__match.{c}").alias(c) for c in right.columns))
     )
-    return salted_left.join(copies, cond, how).drop(salted_left[_SALT]).drop(copies[_SALT])

@@ -9,7 +9,7 @@
 * ``best_row_per_key`` picks one row per key by a total order using a
   ``max`` over a struct.  That is an ordinary aggregate with a map-side
   partial step, so a hot key is reduced before the shuffle.
-* ``value_ranks`` / ``prefix_rank`` give every value its rank (1 + number of
+* ``value_ranks`` gives every value its rank (1 + number of
   rows strictly before it, so ties share the lowest rank) over the whole
   table.  Distinct values are cut into ranges at quantiles fixed up front,
   ranked locally, and shifted by the row counts of the earlier ranges; no
@@ -110,15 +110,3 @@ def value_ranks(
         F.col(value_col),
         (F.col("__offset") + F.col("__before") + 1).alias(rank_col),
     )
-
-
-def prefix_rank(
-    df: DataFrame,
-    value_col: str,
-    ascending: bool = True,
-    rank_col: str = "rank",
-    ranges: int | None = None,
-) -> DataFrame:
-    """``df`` with ``rank_col`` added from :func:`value_ranks`."""
-    ranks = value_ranks(df, value_col, ascending, rank_col, ranges).withColumnRenamed(value_col, "__v")
-    return df.join(ranks, df[value_col].eqNullSafe(ranks["__v"]), "left").drop("__v")

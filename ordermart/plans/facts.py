@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.keys import with_surrogate_key
 from ordermart.functions.normalize import text_or_unknown, zero_if_null
-from ordermart.operators.joins import bounded_broadcast, fan_out_join
+from ordermart.operators.joins import fan_out_join
 
 SALES_COLUMNS = (
     "order_id", "order_key", "customer_key", "product_key", "seller_key", "geolocation_key",
@@ -74,14 +74,13 @@ def sales_fact(orders: DataFrame, items: DataFrame, dims: dict[str, DataFrame],
     # order with a huge number of items can be split across tasks by adaptive
     # skew handling (only an inner join lets it split the item side); the
     # anti join reads just the distinct order ids of the items.
+    # Item-less orders come last: they have no product or seller to look up,
+    # and would meet in one partition under the NULL key.
     with_items = o.join(i, "order_id", "inner")
-    item_orders = i.select("order_id").distinct()
-    itemless = o.join(item_orders, "order_id", "left_anti")
+    with_items = with_items.join(dims["dim_products"].select("product_id", "product_key"), "product_id", "left")
+    with_items = with_items.join(dims["dim_sellers"].select("seller_id", "seller_key"), "seller_id", "left")
+    itemless = o.join(i.select("order_id").distinct(), "order_id", "left_anti")
     rows = with_items.unionByName(itemless, allowMissingColumns=True)
-    products = bounded_broadcast(dims["dim_products"].select("product_id", "product_key"))
-    rows = rows.join(products, "product_id", "left")
-    sellers = bounded_broadcast(dims["dim_sellers"].select("seller_id", "seller_key"))
-    rows = rows.join(sellers, "seller_id", "left")
     geo = locations.select(F.col("zip_code_prefix").alias("__zip"), "geolocation_key")
     rows = fan_out_join(rows, geo, "__customer_zip", "__zip", "left")
     return rows.select(

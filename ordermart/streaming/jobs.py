@@ -31,7 +31,7 @@ from ordermart.plans.history import ProductHistoryTable, purchase_times
 from ordermart.plans.orders import CurrentOrdersTable
 from ordermart.schemas import raw_schema
 from ordermart.sources.raw import bind_by_name
-from ordermart.sources.staging import stage, staged_input
+from ordermart.sources.staging import stage
 from ordermart.sources.tables import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,25 +39,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def feed(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files of input ``name`` in ``folder`` as a stream of typed rows."""
-    reader = spark.readStream.schema(raw_schema_on_disk(name))
-    reader = reader.option("pathGlobFilter", file_glob or f"{name}*.parquet")
+    """Input ``name`` in ``folder`` as a stream of typed rows.
+
+    The input is a file, several files whose names begin with ``name``, or a
+    folder of part files.  Columns are bound by the headers that these have, and an
+    input without any file is an error.
+    """
+    path = f"{folder.rstrip('/')}/{file_glob or f'{name}*.parquet'}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stage(bind_by_name(reader.parquet(folder), raw_schema(name)), name)
-
-
-def raw_schema_on_disk(name: str):
-    """Schema of the feed files: as declared, with the category under its file header."""
-    schema = raw_schema(name)
-    if name in ("products", "product_updates"):
-        from pyspark.sql.types import StructField, StructType
-
-        return StructType([
-            StructField("product_category_name", f.dataType) if f.name == "product_category" else f
-            for f in schema.fields
-        ])
-    return schema
+    return stage(bind_by_name(reader.parquet(path), raw_schema(name)), name)
 
 
 def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -142,11 +134,9 @@ def stream_payment_type_counts(spark: SparkSession, folder: str, root: str, file
             F.sum(F.coalesce("payment_value", F.lit(0))).cast("decimal(38,2)").alias("total_value"),
         )
     )
-    _run(counts, f"{root}/_checkpoints/payment_types", _replace_partitions(store, "payment_type_counts", "payment_type"), "update")
+    # A folder can't be named after a blank type, so partitions go by its letters' codes.
+    counts = counts.withColumn("type_code", F.concat(F.lit("t"), F.hex("payment_type")))
+    _run(counts, f"{root}/_checkpoints/payment_types", _replace_partitions(store, "payment_type_counts", "type_code"), "update")
     return store.read("payment_type_counts").select(
         "payment_type", F.col("payments").cast("bigint"), "total_value"
     )
-
-
-def static_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return staged_input(spark, folder, name)

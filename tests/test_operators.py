@@ -1,7 +1,7 @@
 """Join and ranking helpers against plain Spark equivalents on small built rows.
 
 The rows include NULL keys, a hot key holding most rows, ties and repeated
-rows, so both the broadcast and the salted shuffle paths are exercised.
+rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import bounded_broadcast, fan_out_join, is_bounded
+from ordermart.operators.joins import fan_out_join
 from ordermart.operators.ranking import best_row_per_key, top_k_per_group, value_ranks
 from ordermart.operators.sequence import cuts_if_hot, time_cuts, with_neighbours
 
@@ -33,26 +33,18 @@ def _left_and_right(spark):
     return left, right
 
 
-def test_fan_out_join_paths_equal_plain_left_join(spark):
+def test_fan_out_join_equals_plain_left_join(spark):
     left, right = _left_and_right(spark)
     plain = left.join(right, left["zip"] == right["rzip"], "left")
-    broadcast = fan_out_join(left, right, "zip", "rzip", "left")
-    salted = fan_out_join(left, right, "zip", "rzip", "left", max_broadcast_rows=0, salts=4)
-    assert salted.columns == plain.columns == broadcast.columns
-    assert _rows(salted) == _rows(plain) == _rows(broadcast)
+    joined = fan_out_join(left, right, "zip", "rzip", "left")
+    assert joined.columns == plain.columns
+    assert _rows(joined) == _rows(plain)
 
 
 def test_fan_out_inner_join_drops_unmatched(spark):
     left, right = _left_and_right(spark)
     plain = left.join(right, left["zip"] == right["rzip"], "inner")
-    salted = fan_out_join(left, right, "zip", "rzip", "inner", max_broadcast_rows=0, salts=3)
-    assert _rows(salted) == _rows(plain)
-
-
-def test_bounded_broadcast_checks_row_count(spark):
-    df = spark.range(10)
-    assert is_bounded(df, 10) and not is_bounded(df, 9)
-    assert _rows(bounded_broadcast(df, 9)) == _rows(df)
+    assert _rows(fan_out_join(left, right, "zip", "rzip", "inner")) == _rows(plain)
 
 
 def test_best_row_per_key_takes_largest_order_tuple(spark):
