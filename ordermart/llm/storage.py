@@ -6,12 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.config import checkpoint_dir
+from ordermart.config import CHECKPOINT_CONF, checkpoint_dir, warehouse_dir
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for this run alone, below the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    """A path for this run alone, below the session's shared checkpoint folder, or its warehouse where none is set."""
+    root = checkpoint_dir(spark) if spark.conf.get(CHECKPOINT_CONF, None) else warehouse_dir(spark)
+    return f"{root}/llm/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
