@@ -25,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.sequence import RANGES
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
@@ -76,26 +78,23 @@ def value_ranks(
     value_col: str,
     ascending: bool = True,
     rank_col: str = "rank",
-    ranges: int | None = None,
+    ranges: int = RANGES,
 ) -> DataFrame:
     """One row per distinct value of ``value_col`` with ``rank_col`` = 1 + rows
     of ``df`` whose value comes strictly earlier (ties share the lowest rank).
 
     NULL ranks as the lowest value.  Distinct values are cut into ``ranges``
-    value ranges (default: the session's shuffle partitions) at approximate
-    quantiles taken once, so every value's range is fixed before any rank is
+    value ranges at approximate quantiles taken once, so every value's range is fixed before any rank is
     computed.  Each range is ranked by its own task and shifted by the row
     counts of the earlier ranges, a table of one row per range.
     """
-    if ranges is None:
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
     as_double = F.col(value_col).cast("double")
     probs = [i / ranges for i in range(1, ranges)]
     found = counts.agg(F.percentile_approx(as_double, probs, 10_000)).first()[0] if probs else None
     inner = sorted({x for x in (found or []) if x is not None and math.isfinite(x)})
     bucketed = Bucketizer(
-        splits=[-math.inf, *inner, math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
+        splits=[-math.inf, *(inner or [0.0]), math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
     ).transform(counts.withColumn("__d", as_double))
     part = F.when(F.col(value_col).isNull(), F.lit(-1)).otherwise(F.col("__b").cast("int"))
     ranged = bucketed.withColumn("__part", part).drop("__d", "__b")

@@ -18,8 +18,7 @@ in three bounded steps:
 The ordering column must be unique within a key (rows tied on it have no
 defined neighbour order).  NULL orders first, as in an ascending window.
 
-Without cuts (no key above :data:`HOT_KEY_ROWS`, see :func:`cuts_if_hot`) the
-plain per-key window is used: it is exact and needs one shuffle.
+:func:`carry_forward` fills a column from earlier rows of the key in the same way.
 """
 
 from __future__ import annotations
@@ -40,11 +39,12 @@ def _as_double(df: DataFrame, order_col: str):
     return c.cast("double")
 
 
-def time_cuts(df: DataFrame, order_col: str, ranges: int | None = None) -> list[float]:
-    """Inner cut points of ``order_col`` at quantiles of ``df`` (the session's
-    shuffle partitions many ranges by default)."""
-    if ranges is None:
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Ranges into which a column's values are cut: the tasks that share a key holding all rows.
+RANGES = 256
+
+
+def time_cuts(df: DataFrame, order_col: str, ranges: int = RANGES) -> list[float]:
+    """Inner cut points of ``order_col`` at quantiles of ``df``."""
     probs = [i / ranges for i in range(1, ranges)]
     if not probs:
         return []
@@ -52,18 +52,40 @@ def time_cuts(df: DataFrame, order_col: str, ranges: int | None = None) -> list[
     return sorted({x for x in (found or []) if x is not None and math.isfinite(x)})
 
 
-# Rows one window task may sort for a single key before the key is split.
-HOT_KEY_ROWS = 2_000_000
+def _in_ranges(df: DataFrame, order_col: str, cuts: Sequence[float]) -> DataFrame:
+    """``df`` with the number of each row's range in ``__r``; NULL comes first."""
+    ranged = Bucketizer(
+        splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
+    ).transform(df.withColumn("__d", _as_double(df, order_col)))
+    number = F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("__b").cast("int"))
+    return ranged.withColumn("__r", number).drop("__d", "__b")
 
 
-def cuts_if_hot(
-    df: DataFrame, keys: Sequence[str], order_col: str, hot_rows: int = HOT_KEY_ROWS, ranges: int | None = None
-) -> list[float]:
-    """Cuts from :func:`time_cuts` when some key holds more than ``hot_rows``
-    rows, else none.  The largest key is found by a partial aggregate (one row
-    per key crosses the shuffle)."""
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return time_cuts(df, order_col, ranges) if largest > hot_rows else []
+def carry_forward(
+    df: DataFrame, keys: Sequence[str], order_col: str, value: str, then: Sequence[str] = (),
+    cuts: Sequence[float] | None = None,
+) -> DataFrame:
+    """``df`` with ``value`` from the last row of the same key, up to and
+    including the row itself, where it is not NULL.  Rows are in order of
+    ``order_col``, NULL first, and of ``then`` where they tie."""
+    if cuts is None:
+        cuts = time_cuts(df, order_col)
+    ranged = _in_ranges(df, order_col, cuts)
+    local = Window.partitionBy(*keys, "__r").orderBy(F.col(order_col).asc_nulls_first(), *then)
+    filled = ranged.withColumn(
+        "__own", F.last(value, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    place = F.when(F.col(value).isNotNull(), F.struct(order_col, *then))
+    before = Window.partitionBy(*keys).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy(*keys, "__r").agg(F.max_by(value, place).alias("__end")).select(
+        *[F.col(k).alias(f"__ek{i}") for i, k in enumerate(keys)],
+        F.col("__r").alias("__er"),
+        F.last("__end", ignorenulls=True).over(before).alias("__earlier"),
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"__ek{i}")) for i, k in enumerate(keys)]
+    return filled.join(ends, [*same, F.col("__r") == F.col("__er")]).select(
+        *[F.coalesce("__own", "__earlier").alias(c) if c == value else F.col(c) for c in df.columns]
+    )
 
 
 def with_neighbours(
@@ -93,13 +115,7 @@ def with_neighbours(
             *[F.lag(c).over(whole).alias(p_name + c) for c in prev],
             *[F.lead(c).over(whole).alias(n_name + c) for c in nxt],
         )
-    ranged = Bucketizer(
-        splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="__d", outputCol="__b", handleInvalid="keep"
-    ).transform(df.withColumn("__d", _as_double(df, order_col)))
-    ranged = ranged.withColumn(
-        "__r", F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("__b").cast("int"))
-    ).drop("__d", "__b")
-
+    ranged = _in_ranges(df, order_col, cuts)
     local = Window.partitionBy(*keys, "__r").orderBy(F.col(order_col).asc_nulls_first())
     ranged = ranged.withColumn("__first", F.lag(F.lit(1)).over(local).isNull()).withColumn(
         "__last", F.lead(F.lit(1)).over(local).isNull()

@@ -8,10 +8,10 @@ from the previous one, and closes when the next version opens.
 
 Because the history is recomputed from observations, an extract that arrives
 late is placed at its own ``extracted_at``: it splits or closes versions
-exactly as if it had arrived in order.  The stored tables (observations and
-versions) are split into hash buckets of ``product_id``; a merge reads and
-rewrites only the buckets of products its batch touches, and merging the same
-extracts again changes nothing.
+exactly as if it had arrived in order.  Only observations are stored, as merged
+batches (see :mod:`ordermart.sources.merged`), so merging the same extracts
+again changes nothing.  Initial attributes are stored without a time and take
+the ``start`` that the reader asks for.
 """
 
 from __future__ import annotations
@@ -20,16 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.config import ensure_checkpoint_dir
-from ordermart.operators.sequence import HOT_KEY_ROWS, cuts_if_hot, with_neighbours
 from ordermart.functions.normalize import text_or_unknown, zero_if_null
-from ordermart.sources.tables import TableStore
+from ordermart.operators.sequence import carry_forward, time_cuts, with_neighbours
+from ordermart.sources.merged import MergedTable
 
 DEFAULT_START = "2000-01-01 00:00:00"
 ATTRIBUTES = (
     "product_category", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
 )
 HISTORY_COLUMNS = ("product_id", *ATTRIBUTES, "valid_from", "valid_to", "is_current")
-BUCKET = "bucket"
 
 
 def _attributes() -> list:
@@ -39,7 +38,7 @@ def _attributes() -> list:
     ]
 
 
-def observations(products: DataFrame | None, updates: DataFrame | None, start: str = DEFAULT_START) -> DataFrame:
+def observations(products: DataFrame | None, updates: DataFrame | None, start: str | None = DEFAULT_START) -> DataFrame:
     """(product_id, at, attrs) with one row per product and instant (smallest tuple wins)."""
     parts = []
     if products is not None:
@@ -60,24 +59,22 @@ def reduce_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product_id", "at").agg(best)
 
 
-def versions(obs: DataFrame, cuts: list[float] | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def versions(obs: DataFrame, cuts: list[float] | None = None) -> DataFrame:
     """Collapse time-ordered observations into validity ranges.
 
     The previous tuple and the next version's start come from
-    :func:`with_neighbours`.  When a product has more than ``hot_rows``
-    observations its timeline is split at ``cuts`` (quantiles of ``at`` over
-    all observations by default), so it is walked in many tasks rather than
-    sorted in one; otherwise each product is one plain window.
+    :func:`with_neighbours`, which splits timelines at ``cuts`` (quantiles of
+    ``at`` over all observations by default), so a product with very many
+    observations is walked by many tasks.
     """
+    # The walks read their input several times; checkpoints keep that to one computation.
+    ensure_checkpoint_dir(obs.sparkSession)
+    obs = obs.checkpoint()
     if cuts is None:
-        cuts = cuts_if_hot(obs, ["product_id"], "at", hot_rows)
+        cuts = time_cuts(obs, "at")
     changed = with_neighbours(obs, ["product_id"], "at", prev=["attrs"], cuts=cuts).where(
         F.col("prev_attrs").isNull() | (F.col("prev_attrs") != F.col("attrs"))
-    )
-    if cuts:
-        # The split walk reads its input twice; cut the first walk's lineage.
-        ensure_checkpoint_dir(obs.sparkSession)
-        changed = changed.checkpoint(eager=True)
+    ).checkpoint()
     return with_neighbours(changed.drop("prev_attrs"), ["product_id"], "at", nxt=["at"], cuts=cuts).select(
         "product_id",
         *[F.col(f"attrs.{c}").alias(c) for c in ATTRIBUTES],
@@ -91,47 +88,28 @@ def product_history(products: DataFrame, updates: DataFrame, start: str = DEFAUL
     return versions(observations(products, updates, start))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+def _smallest_attributes(obs: DataFrame) -> DataFrame:
+    return obs.groupBy("product_id", "at").agg(F.min("attrs").alias("attrs"))
 
 
 class ProductHistoryTable:
-    """Stored observations and versions, merged bucket by bucket."""
+    """Stored observations of products, and the history that follows from them."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, start: str = DEFAULT_START):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str, start: str = DEFAULT_START):
+        self.table = MergedTable(spark, root, "product_observations", _smallest_attributes)
         self.start = start
 
     def read(self) -> DataFrame:
-        return self.store.read("product_history").select(*HISTORY_COLUMNS)
+        start = F.lit(self.start).cast("timestamp_ntz")
+        obs = self.table.read().withColumn("at", F.coalesce("at", start))
+        return versions(_smallest_attributes(obs)).select(*HISTORY_COLUMNS)
 
     def initialized(self) -> bool:
-        return self.store.exists("product_observations")
+        return self.table.exists()
 
     def merge(self, products: DataFrame | None = None, updates: DataFrame | None = None) -> None:
-        """Add initial products and/or extracts and rewrite the touched products."""
-        incoming = observations(products, updates, self.start).withColumn(BUCKET, _bucket(self.buckets))
-        if self.initialized():
-            stored = self.store.read("product_observations")
-            touched = incoming.select(BUCKET).distinct()
-            old = stored.join(touched, BUCKET, "left_semi").select("product_id", "at", "attrs")
-            merged = old.unionByName(incoming.select("product_id", "at", "attrs"))
-            merged = merged.groupBy("product_id", "at").agg(F.min("attrs").alias("attrs"))
-        else:
-            merged = incoming.select("product_id", "at", "attrs")
-        ensure_checkpoint_dir(self.spark)
-        # Gathered by bucket so each bucket is written as a few files.
-        merged = merged.withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET).checkpoint(eager=True)
-        hist = versions(merged.drop(BUCKET)).withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET)
-        for name, df in (("product_observations", merged), ("product_history", hist)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.store.path(name))
-            )
+        """Add initial products and/or extracts."""
+        self.table.merge(observations(products, updates, start=None))
 
 
 def purchase_times(orders: DataFrame) -> DataFrame:
@@ -140,17 +118,22 @@ def purchase_times(orders: DataFrame) -> DataFrame:
 
 
 def version_at_purchase(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Each distinct item with the product version valid when its order was placed."""
-    rows = items.dropDuplicates(["order_id", "order_item_id"]).select("order_id", "order_item_id", "product_id")
-    rows = rows.join(purchase_times(orders), "order_id", "left")
-    h = history.select(
-        F.col("product_id").alias("__pid"), "product_category", "product_weight_g", "valid_from", "valid_to"
+    """Each distinct item with the product version valid when its order was placed.
+
+    Purchases and version starts of a product share one timeline, on which each
+    purchase takes the last version started by then.  The work grows with items
+    plus versions, also for a product that has very many of both.
+    """
+    rows = items.select("order_id", "order_item_id", "product_id").distinct().join(purchase_times(orders), "order_id", "left")
+    purchases = rows.select(
+        "product_id", F.col("purchase_time").alias("at"), F.lit(1).alias("turn"), F.struct("order_id", "order_item_id").alias("item")
     )
-    cond = (
-        (rows["product_id"] == h["__pid"])
-        & (h["valid_from"] <= rows["purchase_time"])
-        & (h["valid_to"].isNull() | (rows["purchase_time"] < h["valid_to"]))
+    starts = history.select(
+        "product_id", F.col("valid_from").alias("at"), F.lit(0).alias("turn"),
+        F.struct("product_category", "product_weight_g").alias("version"),
     )
-    return rows.join(h, cond, "left").select(
-        "order_id", "order_item_id", "product_id", "purchase_time", "product_category", "product_weight_g"
+    timeline = purchases.unionByName(starts, allowMissingColumns=True)
+    return carry_forward(timeline, ["product_id"], "at", "version", then=["turn"]).where("item IS NOT NULL").select(
+        "item.order_id", "item.order_item_id", "product_id", F.col("at").alias("purchase_time"),
+        "version.product_category", "version.product_weight_g",
     )

@@ -8,11 +8,8 @@ customer id.  Choosing "the largest row" under a fixed total order is
 associative, commutative and idempotent, so merging batches in any order, any
 number of times, gives the same table.
 
-The stored table is split into hash buckets of ``order_id``.  An upsert reads
-and rewrites only the buckets its batch touches (dynamic partition
-overwrite), so a small batch does not rewrite the whole history.  Rows are
-gathered by bucket before each write, so a bucket is a few files, not one per
-task.
+The stored table keeps the reduced batches and combines them when it is read
+(see :mod:`ordermart.sources.merged`), so a small batch rewrites nothing.
 """
 
 from __future__ import annotations
@@ -20,17 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.config import ensure_checkpoint_dir
 from ordermart.functions.normalize import status_normal_form, status_rank
 from ordermart.operators.ranking import best_row_per_key
-from ordermart.sources.tables import TableStore
+from ordermart.sources.merged import MergedTable
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
 )
 _TIMES = ORDER_COLUMNS[3:]
-BUCKET = "bucket"
 
 
 def current_orders(orders: DataFrame) -> DataFrame:
@@ -55,47 +50,15 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return best_row_per_key(rows, ["order_id"], order).select(*ORDER_COLUMNS)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
 class CurrentOrdersTable:
-    """The ``orders_current`` table: one current row per order, bucketed by id."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str = "orders_current", buckets: int = 64):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.name = name
-        self.buckets = buckets
+    """The ``orders_current`` table: one current row per order."""
 
-    @property
-    def path(self) -> str:
-        return self.store.path(self.name)
+    def __init__(self, spark: SparkSession, root: str, name: str = "orders_current"):
+        self.table = MergedTable(spark, root, name, current_orders)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).select(*ORDER_COLUMNS)
+        return self.table.read()
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new orders and replace rows that a better row supersedes."""
-        incoming = current_orders(batch).withColumn(BUCKET, _bucket(self.buckets))
-        if not self.store.exists(self.name):
-            incoming.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            return
-        stored = self.store.read(self.name)
-        touched = incoming.select(BUCKET).distinct()
-        existing = stored.join(touched, BUCKET, "left_semi").select(*ORDER_COLUMNS)
-        merged = current_orders(existing.unionByName(incoming.select(*ORDER_COLUMNS)))
-        # Rows are gathered by bucket (adaptive execution splits a large bucket
-        # and packs small ones), so each bucket is written as a few files
-        # rather than one file per task.
-        merged = merged.withColumn(BUCKET, _bucket(self.buckets)).hint("rebalance", BUCKET)
-        # The merged rows read the table they replace; a reliable checkpoint on
-        # shared storage cuts that dependency before the overwrite.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        self.table.merge(batch)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import fan_out_join
 from ordermart.operators.ranking import best_row_per_key, top_k_per_group, value_ranks
-from ordermart.operators.sequence import cuts_if_hot, time_cuts, with_neighbours
+from ordermart.operators.sequence import carry_forward, time_cuts, with_neighbours
 
 
 def _rows(df):
@@ -105,10 +105,12 @@ def test_time_cuts_split_a_hot_key_into_ranges(spark):
     assert len(time_cuts(ts, "t", ranges=2)) == 1
 
 
-def test_cuts_only_when_a_key_is_hot(spark):
-    df = _sequence_rows(spark)
-    assert cuts_if_hot(df, ["k"], "t", hot_rows=1_000) == []
-    assert cuts_if_hot(df, ["k"], "t", hot_rows=10, ranges=8) == time_cuts(df, "t", ranges=8)
+def test_carry_forward_matches_one_window_per_key(spark):
+    df = _sequence_rows(spark).withColumn("v", F.when(F.col("t") % 7 == 3, F.col("v")))
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.select("k", "t", F.last("v", ignorenulls=True).over(w).alias("v"))
+    for cuts in (None, [], [10.0, 50.0, 51.0, 120.0]):
+        assert _rows(carry_forward(df, ["k"], "t", "v", cuts=cuts)) == _rows(plain)
 
 
 def test_partition_settings_cover_the_input_at_the_target_size():
