@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import analytics as A
-from ordermart.plans import approximate, quality
+from ordermart.plans import approximate, dashboards, quality
+from ordermart.plans.history import address_history
 from ordermart.plans.orders import CurrentOrdersTable, current_orders
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import STAGING_TABLES
 from ordermart.sources.staging import staged_input
+from ordermart.sources.tables import TableStore
 
 
 class Inputs:
@@ -262,3 +264,47 @@ def customer_repeat_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer state: median and mean days between a person's consecutive orders."""
     i = Inputs(spark, source_dir)
     return A.customer_repeat_interval(i.current, i["customers"], i["geolocation"])
+
+
+def order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return ``order_mart``: one wide row per order for dashboards and models."""
+    i = Inputs(spark, source_dir)
+    rows = dashboards.order_mart(
+        i.current, i["order_items"], i["products"], i["payments"], i["customers"], i["geolocation"], i["order_reviews"]
+    )
+    return TableStore(spark, Warehouse.for_source(spark, source_dir).root).overwrite(rows, "order_mart")
+
+
+def late_delivery_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores by how many days late the delivery was."""
+    i = Inputs(spark, source_dir)
+    return dashboards.late_delivery_satisfaction(i.current, i["order_reviews"])
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cancellations, late deliveries and review scores per seller."""
+    i = Inputs(spark, source_dir)
+    return dashboards.seller_scorecard(i.current, i["order_items"], i["order_reviews"])
+
+
+def installment_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money falling due per month and payment type."""
+    i = Inputs(spark, source_dir)
+    return dashboards.installment_cash_flow(i.current, i["payments"])
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals for all combinations of year, customer state and category."""
+    i = Inputs(spark, source_dir)
+    return dashboards.sales_cube(i.current, i["order_items"], i["products"], i["customers"], i["geolocation"])
+
+
+def open_order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, delivered and still open on each calendar day."""
+    return dashboards.open_order_backlog_by_day(Inputs(spark, source_dir).current)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each person lived over time, from the zips of their orders."""
+    i = Inputs(spark, source_dir)
+    return address_history(i.current, i["customers"])

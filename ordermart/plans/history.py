@@ -59,28 +59,43 @@ def reduce_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product_id", "at").agg(best)
 
 
-def versions(obs: DataFrame, cuts: list[float] | None = None) -> DataFrame:
-    """Collapse time-ordered observations into validity ranges.
+def validity_ranges(obs: DataFrame, key: str, value: str, cuts: list[float] | None = None) -> DataFrame:
+    """(key, value, valid_from, valid_to) for each run of equal values in time order.
 
-    The previous tuple and the next version's start come from
-    :func:`with_neighbours`, which splits timelines at ``cuts`` (quantiles of
-    ``at`` over all observations by default), so a product with very many
-    observations is walked by many tasks.
+    ``obs`` holds one non-null value per key and time ``at``.  Timelines are
+    split at ``cuts`` (quantiles of ``at`` over all observations by default), so
+    a key with very many observations is walked by many tasks.
     """
     # The walks read their input several times; checkpoints keep that to one computation.
     ensure_checkpoint_dir(obs.sparkSession)
     obs = obs.checkpoint()
     if cuts is None:
         cuts = time_cuts(obs, "at")
-    changed = with_neighbours(obs, ["product_id"], "at", prev=["attrs"], cuts=cuts).where(
-        F.col("prev_attrs").isNull() | (F.col("prev_attrs") != F.col("attrs"))
+    changed = with_neighbours(obs, [key], "at", prev=[value], cuts=cuts).where(
+        F.col(f"prev_{value}").isNull() | (F.col(f"prev_{value}") != F.col(value))
     ).checkpoint()
-    return with_neighbours(changed.drop("prev_attrs"), ["product_id"], "at", nxt=["at"], cuts=cuts).select(
-        "product_id",
-        *[F.col(f"attrs.{c}").alias(c) for c in ATTRIBUTES],
-        F.col("at").alias("valid_from"),
-        F.col("next_at").alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return with_neighbours(changed.drop(f"prev_{value}"), [key], "at", nxt=["at"], cuts=cuts).select(
+        key, value, F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to")
+    )
+
+
+def versions(obs: DataFrame, cuts: list[float] | None = None) -> DataFrame:
+    """The versions that time-ordered observations of products make."""
+    return validity_ranges(obs, "product_id", "attrs", cuts).select(
+        "product_id", "attrs.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
+def address_history(current: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where each person lived over time, by the home zips of their orders."""
+    homes = customers.where("customer_zip_code_prefix IS NOT NULL").groupBy("customer_id", "customer_unique_id").agg(
+        F.min("customer_zip_code_prefix").alias("zip_code_prefix")
+    )
+    seen = current.where("order_purchase_timestamp IS NOT NULL").join(homes, "customer_id")
+    obs = seen.groupBy("customer_unique_id", F.col("order_purchase_timestamp").alias("at")).agg(
+        F.min("zip_code_prefix").alias("zip_code_prefix")
+    )
+    return validity_ranges(obs, "customer_unique_id", "zip_code_prefix").withColumn("is_current", F.col("valid_to").isNull())
 
 
 def product_history(products: DataFrame, updates: DataFrame, start: str = DEFAULT_START) -> DataFrame:

@@ -45,6 +45,10 @@ RAW_SCHEMAS: dict[str, str] = {
         "product_length_cm double, product_height_cm double, product_width_cm double, "
         "extracted_at timestamp_ntz"
     ),
+    "order_reviews": (
+        "review_id string, order_id string, review_score int, "
+        "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz"
+    ),
 }
 
 # Other headers under which a column arrives in some extracts.

@@ -11,7 +11,7 @@ import duckdb
 
 INPUT_TABLES = (
     "customers", "geolocation", "customer_orders", "order_items", "payments",
-    "products", "sellers", "product_updates",
+    "products", "sellers", "product_updates", "order_reviews",
 )
 
 

@@ -40,9 +40,15 @@ UNORDERED = [
     "seller_activity_by_month",
     "category_basket_attach_rate",
     "customer_repeat_interval",
+    "order_mart",
+    "seller_scorecard",
+    "installment_cash_flow",
+    "sales_cube",
+    "open_order_backlog_by_day",
+    "customer_address_history",
 ]
 
-ORDERED = ["cumulative_monthly_revenue"]
+ORDERED = ["cumulative_monthly_revenue", "late_delivery_satisfaction"]
 
 
 @pytest.mark.parametrize("name", UNORDERED)
