@@ -2,15 +2,16 @@
 
 Every job takes the session and the folder holding the raw inputs and returns
 a DataFrame.  Tables are written under the warehouse folder read from the
-session (see :mod:`ordermart.config`).  Report jobs reuse the build that this
-session already published for the same inputs instead of rebuilding it.
+session (see :mod:`ordermart.config`).  Report jobs read the build that any
+session published for the same inputs, and build anew when these have changed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.plans import reports
@@ -22,41 +23,42 @@ from ordermart.plans.warehouse import (
     integrity_report,
     key_resolution_report,
 )
+from ordermart.plans.dimensions import build_dimension, dimension_specs
 from ordermart.schemas import STAGING_TABLES
+from ordermart.sources.raw import inputs_fingerprint
+from ordermart.sources.staging import staged_input
 from ordermart.sources.tables import TableStore
 
-# Builds published by this process: (application, warehouse, as_of) -> (run id, has zip grain).
-_PUBLISHED: dict[tuple[str, str, str], tuple[str, bool]] = {}
-
-
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(
         [(name, int(n)) for name, n in counts.items()], "table_name string, row_count bigint"
     )
 
 
-def _remember(spark: SparkSession, wh: Warehouse, as_of, run_id: str, zip_grain: bool) -> None:
-    _PUBLISHED[(spark.sparkContext.applicationId, wh.root, str(as_of))] = (run_id, zip_grain)
+def _build_note(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None, fmt: str) -> str:
+    """What a build depends on: the validity date and the files of its inputs."""
+    day = as_of or _dt.datetime.now(_dt.timezone.utc).date()
+    return f"as_of={day} inputs={inputs_fingerprint(spark, source_dir, tuple(STAGING_TABLES), fmt)}"
 
 
 def published_build(
-    spark: SparkSession, source_dir: str, zip_grain: bool = False, as_of: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, zip_grain: bool = False, as_of: _dt.date | str | None = None,
+    fmt: str = "parquet",
 ) -> TableStore:
-    """The tables of a build over ``source_dir`` published by this session.
+    """The tables of a build over ``source_dir``, from whichever session published it.
 
-    Stages and builds once; later calls read the same run.
+    Stages and builds only where no published build has these inputs and ``as_of``.
     """
     wh = Warehouse.for_source(spark, source_dir)
-    memo = _PUBLISHED.get((spark.sparkContext.applicationId, wh.root, str(as_of)))
-    if memo and wh.log.store(memo[0]).exists("fact_sales"):
-        if zip_grain and not memo[1]:
-            wh.add_zip_grain(memo[0])
-            _remember(spark, wh, as_of, memo[0], True)
-        return wh.log.store(memo[0])
-    wh.stage(source_dir)
-    result = wh.build(as_of=as_of, zip_grain=zip_grain)
-    _remember(spark, wh, as_of, result.run_id, zip_grain)
-    return wh.log.store(result.run_id)
+    note = _build_note(spark, source_dir, as_of, fmt)
+    run = wh.log.latest_run(table="fact_sales", note=note)
+    if run is None:
+        wh.stage(source_dir, fmt)
+        run = wh.build(as_of=as_of, zip_grain=zip_grain, note=note).run_id
+    elif zip_grain and wh.log.latest_run(table="fact_sales_zip", note=note) != run:
+        orders, items = (staged_input(spark, source_dir, name, fmt) for name in ("customer_orders", "order_items"))
+        wh.add_zip_grain(run, orders, items, note)
+    return wh.log.store(run)
 
 
 # -- staging -------------------------------------------------------------------
@@ -133,13 +135,15 @@ def csv_inferred_scan(spark: SparkSession, csv_dir: str, source_dir: str) -> Dat
     )
 
 
-def build_star_schema(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Stage the inputs, build six dimensions and two facts, publish them as one
     set, register them as SQL views, and report the rows written per table."""
     wh = Warehouse.for_source(spark, source_dir)
-    wh.stage(source_dir)
-    result = wh.build(as_of=as_of)
-    _remember(spark, wh, as_of, result.run_id, False)
+    note = _build_note(spark, source_dir, as_of, fmt)
+    wh.stage(source_dir, fmt)
+    result = wh.build(as_of=as_of, note=note)
     wh.register_views(DIMENSION_ORDER + FACT_ORDER)
     return _counts_frame(spark, result.counts)
 
@@ -316,6 +320,70 @@ def zip_fanout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.zip_fanout_profile(s.read("dim_geolocation"), s.read("dim_customers"), s.read("dim_sellers"))
 
 
+def reports_from_stored_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five business reports as one table, answered from the stored warehouse.
+
+    One row per report row: its position, its key columns as text, its value, and
+    the growth rate where the report has one.
+    """
+    answers = (
+        (top_categories_by_revenue, ["product_category"], "total_revenue"),
+        (delivery_time_by_state, ["state"], "avg_delivery_time"),
+        (payment_type_mix, ["payment_type"], "total_transactions"),
+        (top_sellers_by_revenue, ["seller_id", "city", "state"], "total_revenue"),
+        (yearly_revenue_growth, ["year"], "total_revenue"),
+    )
+    parts = []
+    for report, labels, value in answers:
+        rows = report(spark, source_dir)
+        growth = F.col("growth_rate") if "growth_rate" in rows.columns else F.lit(None)
+        # Reports are a few rows in order; ids that grow along that order number them.
+        numbered = rows.withColumn("at", F.monotonically_increasing_id())
+        parts.append(numbered.select(
+            F.lit(report.__name__).alias("report"),
+            F.row_number().over(Window.orderBy("at")).alias("position"),
+            F.array(*[F.col(c).cast("string") for c in labels]).alias("labels"),
+            F.col(value).cast("double").alias("value"),
+            growth.cast("double").alias("growth_rate"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sales_in_natural_columns(
+    spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The sales fact with the zips and category that its keys stand for."""
+    store = published_build(spark, source_dir, as_of=as_of, fmt=fmt)
+    rows = store.read("fact_sales")
+    for dim, key, column in (
+        ("dim_customers", "customer_key", "customer_zip_code_prefix"),
+        ("dim_products", "product_key", "product_category"),
+        ("dim_sellers", "seller_key", "seller_zip_code_prefix"),
+    ):
+        rows = rows.join(store.read(dim).select(key, column), key, "left")
+    return rows.select(
+        "order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "shipping_limit_date",
+        "price", "freight_value", "customer_zip_code_prefix", "product_category", "seller_zip_code_prefix",
+    )
+
+
+REFRESHED = ("dim_geolocation", "dim_orders", "dim_dates")
+
+
+def refresh_dimensions(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Replace the rows of the stored location, order and date dimensions and keep
+    their columns; returns each table's columns and row count."""
+    specs = dimension_specs()
+    for name in REFRESHED:
+        rows = build_dimension(staged_input(spark, source_dir, specs[name].source), specs[name])
+        store.overwrite_keeping_schema(rows, name)
+    tables = [(name, store.read(name)) for name in REFRESHED]
+    return spark.createDataFrame(
+        [(name, df.columns, df.count()) for name, df in tables],
+        "table_name string, column_names array<string>, row_count bigint",
+    )
+
+
 # -- incremental load ------------------------------------------------------------
 
 DEFAULT_CUTOFF = "2020-07-01 00:00:00"

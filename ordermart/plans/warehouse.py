@@ -109,12 +109,12 @@ class Warehouse:
         as_of: _dt.date | str | None = None,
         zip_grain: bool = False,
         staged: dict[str, DataFrame] | None = None,
+        note: str = "",
     ) -> BuildResult:
-        """Build all dimensions and facts into a new run and publish it."""
+        """Build all dimensions and facts into a new run and publish it with ``note``."""
         inputs = staged or {name: self.staged(name) for name in STAGING_TABLES}
         run_id = new_run_id()
         store = self.log.store(run_id)
-        previous = self.log.latest_store()
         specs = dimension_specs()
 
         def write_dimension(name: str):
@@ -139,26 +139,32 @@ class Warehouse:
                 orders, items, dims, one_location_per_zip(dims["dim_geolocation"])
             )
         def write_fact(name: str, df: DataFrame):
-            prior = previous.schema_of(name) if previous is not None else None
-            stored = merge_columns(df, prior) if prior is not None else df
+            stored = self._with_earlier_columns(df, name)
             return lambda: store.overwrite_counted(stored, name)
 
         counts.update(run_concurrently({n: write_fact(n, df) for n, df in facts.items()}))
         if key_violations(store.read("fact_payments"), "payment_key"):
             raise DuplicateKeyError("fact_payments.payment_key is NULL or repeats")
-        self.log.publish(run_id, counts, note=f"as_of={as_of}")
+        self.log.publish(run_id, counts, note=note)
         return BuildResult(run_id, counts)
 
-    def add_zip_grain(self, run_id: str) -> int:
+    def _with_earlier_columns(self, fact: DataFrame, name: str) -> DataFrame:
+        """``fact`` with the columns of its last published version first."""
+        earlier = self.log.latest_run(table=name)
+        prior = self.log.store(earlier).schema_of(name) if earlier else None
+        return merge_columns(fact, prior) if prior is not None else fact
+
+    def add_zip_grain(self, run_id: str, orders: DataFrame, items: DataFrame, note: str = "") -> int:
         """Add ``fact_sales_zip`` to a published run, from that run's own
-        dimensions and the current staging tables it was built from."""
+        dimensions and the staged orders and items it was built from."""
         store = self.log.store(run_id)
         dims = {name: store.read(name) for name in DIMENSION_ORDER}
         fact = sales_fact(
-            self.staged("customer_orders"), self.staged("order_items"), dims,
-            one_location_per_zip(dims["dim_geolocation"]),
+            orders, items, dims, one_location_per_zip(dims["dim_geolocation"]),
         )
-        return store.overwrite_counted(fact, "fact_sales_zip")
+        count = store.overwrite_counted(self._with_earlier_columns(fact, "fact_sales_zip"), "fact_sales_zip")
+        self.log.publish(run_id, {"fact_sales_zip": count}, note)
+        return count
 
     # -- reading -------------------------------------------------------------
     def current(self) -> TableStore:

@@ -51,12 +51,25 @@ def read_input(
     """Load one raw input (``customers``, ``customer_orders``, ...) as typed columns."""
     location = path or input_path(root, name, fmt)
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(location)
+        # Quotes are doubled inside quoted fields, which may span lines; an empty field is NULL.
+        df = spark.read.options(header=True, multiLine=True, escape='"').csv(location)
+        df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     else:
         df = spark.read.format(fmt).load(location)
     return bind_by_name(df, raw_schema(name))
 
 
+def inputs_fingerprint(spark: SparkSession, root: str, names: tuple[str, ...], fmt: str = "parquet") -> str:
+    """A short text that changes when a file of the inputs is added, removed or rewritten.
+
+    Only names, sizes and times of files are read.
+    """
+    files = spark.read.format("binaryFile").load([input_path(root, name, fmt) for name in names])
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*").alias("files"), F.sum(digest).alias("digest")).first()
+    return f"{found['files']}:{found['digest']}"
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header row gives names, data gives types; an empty field is NULL."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -155,12 +155,15 @@ class RunLog:
         except AnalysisException:
             return None
 
-    def latest_run(self) -> str | None:
+    def latest_run(self, table: str | None = None, note: str | None = None) -> str | None:
+        """The newest run, of those that hold ``table`` and carry ``note`` if given."""
         log = self.entries()
         if log is None:
             return None
-        row = log.agg(F.max("run_id").alias("r")).first()
-        return None if row is None else row["r"]
+        for column, wanted in (("table_name", table), ("note", note)):
+            if wanted is not None:
+                log = log.where(F.col(column) == wanted)
+        return log.agg(F.max("run_id")).first()[0]
 
     def latest_store(self) -> TableStore | None:
         run = self.latest_run()
