@@ -233,15 +233,15 @@ def key_resolution_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     """Per foreign key of the sales fact: NULL rows and keys no dimension row has."""
     parts = []
     for column, dim_name, dim_key in SALES_FOREIGN_KEYS:
-        keys = fact.select(F.col(column).alias("k"))
+        keys = fact.groupBy(F.col(column).alias("k")).agg(F.count("*").alias("rows"))
         known = dims[dim_name].select(F.col(dim_key).alias("k"))
         unresolved = keys.where(F.col("k").isNotNull()).join(known, "k", "left_anti")
         parts.append(
-            keys.agg(F.count_if(F.col("k").isNull()).alias("n")).select(
+            keys.agg(F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("rows"))), F.lit(0)).alias("n")).select(
                 F.lit(column).alias("key_column"),
                 F.lit(dim_name).alias("dimension"),
                 F.col("n").cast("bigint").alias("null_rows"),
-                unresolved.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("unresolved_rows"),
+                unresolved.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar().cast("bigint").alias("unresolved_rows"),
             )
         )
     out = parts[0]

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ordermart.jobs import star
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import SALES_FOREIGN_KEYS, Warehouse, key_resolution_report
 from ordermart.schemas import STAGING_TABLES
 
 
@@ -51,3 +51,12 @@ def test_csv_build_equals_typed_build(spark, odd):
     typed, text = star.sales_in_natural_columns(spark, odd), star.sales_in_natural_columns(spark, csv, fmt="csv")
     assert text.dtypes == typed.dtypes and text.count() > 0
     assert text.exceptAll(typed).count() == typed.exceptAll(text).count() == 0
+
+
+def test_key_resolution_counts_rows_not_keys(spark):
+    fact = spark.createDataFrame([(1,), (7,), (7,), (None,), (None,), (None,)], "k long")
+    dim = spark.createDataFrame([(1,), (2,)], "k long")
+    fact = fact.select(*[F.col("k").alias(column) for column, _, _ in SALES_FOREIGN_KEYS])
+    dims = {name: dim.withColumnRenamed("k", key) for _, name, key in SALES_FOREIGN_KEYS}
+    for row in key_resolution_report(fact, dims).collect():
+        assert (row["null_rows"], row["unresolved_rows"]) == (3, 2)
