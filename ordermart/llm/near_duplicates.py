@@ -15,6 +15,8 @@ duplicates where the weighted Jaccard similarity of these sets is at least 0.8.
    meet again in the next round.
 4. Suggested pairs are verified on their whole texts, and the verified links
    make up classes.  Equal texts take part once.
+5. Where suggested pairs tie texts together that are not all in one class, every text of
+   that group is compared with every other, since samples only estimate which ones are nearest.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.components import components
 from ordermart.llm.frequencies import slot_frequencies
 from ordermart.llm.storage import stored
-from ordermart.llm.words import mixed, split_words, steps, window_hashes
+from ordermart.llm.words import STEP_BYTES, mixed, split_words, steps, window_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -37,6 +39,7 @@ SLOTS = 1 << 18
 BANDS, ROWS = 14, 4  # two texts of similarity 0.8 miss each other in all bands once in 1,500 times
 GROUP = 1024  # members of a bucket that one tree spans
 CENTRES = 16
+FEW = 16
 
 _DRAWS = 1 << 16
 _random = np.random.default_rng(20)
@@ -208,6 +211,87 @@ def _verify(weights):
     return task
 
 
+def similar_links(texts: list[np.ndarray], weights: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar texts, given by their shingles: enough to join all that any similar pairs join.
+
+    All pairs are compared.  A shingle's second occurrence in a text counts as another shingle,
+    so that the common weight of two texts is a sum over what both have.
+    """
+    n, keys, values = len(texts), [], []
+    for own in map(np.sort, texts):
+        at = np.arange(len(own))
+        nth = at - np.maximum.accumulate(np.where(np.append(True, own[1:] != own[:-1])[: len(own)], at, 0))
+        keys.append(mixed(own + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        values.append(weights[(own % np.uint64(SLOTS)).astype(np.int64)])
+    text, key, value = np.repeat(np.arange(n), [len(own) for own in texts]), np.concatenate(keys), np.concatenate(values)
+    total = np.bincount(text, value, n)
+    order = np.argsort(key, kind="stable")
+    text, key, value = text[order], key[order], value[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    holders = np.diff(np.append(first, len(key)))
+    # What few texts have is added pair by pair, what many have by matrix products.
+    few = np.repeat(holders <= FEW, holders)
+    common = np.zeros((n, n))
+    for apart in range(1, FEW):
+        i = np.flatnonzero(few[:-apart] & (key[:-apart] == key[apart:]))
+        if not len(i):
+            break
+        common += np.bincount(text[i] * n + text[i + apart], value[i], n * n).reshape(n, n)
+    common += common.T
+    column = np.repeat(np.cumsum(holders > FEW) - 1, holders)[~few]
+    text, value = text[~few], value[~few]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        part = slice(*np.searchsorted(column, (start, start + 2048)))
+        held, weighed = np.zeros((2, n, 2048))
+        held[text[part], column[part] - start] = 1
+        weighed[text[part], column[part] - start] = value[part]
+        common += weighed @ held.T
+    similar = common >= SIMILARITY * (total[:, None] + total - common) * (1 - 1e-12)
+    links, waiting = [], np.ones(n, bool)
+    for start in range(n):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(similar[at] & waiting).tolist()
+            waiting[new] = False
+            links += [(at, other) for other in new]
+            reached += new
+    return links
+
+
+def _compare(weights):
+    """Task over the texts of two pieces of a group: links between similar ones."""
+
+    def task(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        links = np.array(similar_links(list(shingles(table.column("text"))), weights.value), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return task
+
+
+def remaining_links(pairs: DataFrame, roots: DataFrame, by_id: DataFrame, weights) -> DataFrame:
+    """Links ``a``, ``b`` from comparing all texts of each group that ``pairs`` tie together but ``roots`` don't.
+
+    A group is cut into pieces, and each two pieces meet in a task of their own.
+    """
+    groups = components(pairs).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    tied = groups.union(groups.select("group", "group")).distinct()
+    classes = tied.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn("class", F.coalesce("root", "doc_id"))
+    # The texts of a group of two have been compared.
+    parted = classes.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("n")).where("least < most and n > 2")
+    members = stored(tied.join(parted.select("group"), "group").join(by_id, "doc_id").select("group", "doc_id", "text"), "resembling-texts")
+    pieces = F.ceil(F.greatest(F.count("*") / GROUP, F.sum(F.octet_length("text")) / STEP_BYTES))
+    placed = members.join(members.groupBy("group").agg(pieces.alias("pieces")), "group").withColumn("piece", F.pmod(F.xxhash64("doc_id", "group"), "pieces"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).where("other <> piece or pieces = 1")
+    return (
+        met.select("group", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"), "doc_id", "text")
+        .groupBy("group", "i", "j")
+        .applyInArrow(_compare(weights), "a bigint, b bigint")
+    )
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id of the near duplicates it belongs to.
 
@@ -229,6 +313,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     with_both = with_a.join(by_id.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     links = with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(weights), "a bigint, b bigint")
     roots = components(links)
+    more = stored(remaining_links(pairs, roots, by_id, weights), "remaining-links")
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     firsts = texts.select("digest", F.col("doc_id").alias("first_id")).join(
         roots.withColumnRenamed("node", "first_id"), "first_id", "left"
     )
