@@ -12,7 +12,8 @@ duplicates where the weighted Jaccard similarity of these sets is at least 0.8.
 3. In a bucket, a maximum spanning tree over the similarities that the samples suggest
    links members that belong together without comparing all texts with each
    other.  Large buckets are split, and the most central members of each piece
-   meet again in the next round.
+   meet again in the next round.  Members that this doesn't tie to most of
+   their bucket then meet all of it.
 4. Suggested pairs are verified on their whole texts, and the verified links
    make up classes.  Equal texts take part once.
 5. Where suggested pairs tie texts together that are not all in one class, every text of
@@ -166,9 +167,45 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def stray_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` from split buckets: members that ``pairs`` don't tie to the largest group there meet all others.
+
+    Of two members in different groups one at least is such a stray, so no two stay apart unseen.
+    """
+    groups = components(pairs).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    split = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > GROUP)
+    placed = stored(
+        members.join(split, "bucket").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "split-buckets"
+    )
+    largest = placed.groupBy("bucket", "group").agg(F.count("*").alias("size")).groupBy("bucket").agg(
+        F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("whole")
+    )
+    apart = largest.select(
+        "bucket", F.col("most.group").alias("main"), F.ceil(F.col("whole") / GROUP).alias("pieces"),
+        F.ceil((F.col("whole") - F.col("most.size")) / GROUP).alias("stray_pieces"),
+    ).where("stray_pieces > 0")
+    placed = placed.join(apart, "bucket")
+
+    def met(rows: DataFrame, own: str, other: str) -> DataFrame:
+        piece = F.pmod(F.xxhash64("doc_id", "bucket"), own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.withColumn(f"of_{own}", piece).withColumn(f"of_{other}", every).select("bucket", "of_pieces", "of_stray_pieces", "doc_id", "samples")
+
+    cells = met(placed, "pieces", "stray_pieces").union(met(placed.where("`group` <> main"), "stray_pieces", "pieces")).distinct()
+    linked = cells.groupBy("bucket", "of_pieces", "of_stray_pieces").agg(F.collect_list(F.struct("doc_id", "samples")).alias("members"))
+    return stored(
+        linked.select("bucket", F.lit(1).alias("pieces"), "members").mapInArrow(_link, "bucket bigint, a bigint, b bigint, samples binary")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+        "stray-pairs",
+    )
+
+
 def likely_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents that share a bucket and many samples."""
-    members = texts.select("doc_id", "samples", F.posexplode("bands").alias("band", "value")).select(
+    """Pairs ``a``, ``b`` of documents that share a bucket and many samples.
+
+    They tie together all members of a bucket that any such pairs do.
+    """
+    every = members = texts.select("doc_id", "samples", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("bucket"), "doc_id", "samples"
     )
     found = []
@@ -190,6 +227,8 @@ def likely_pairs(texts: DataFrame) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
+    if len(found) > 1:
+        pairs = pairs.union(stray_pairs(every, pairs))
     return pairs.distinct()
 
 
