@@ -18,6 +18,7 @@ from ordermart.llm.repeated_passages import remove_repeated_passages
 from ordermart.llm.source_mixing import mix_sources
 from ordermart.llm.token_packing import pack_documents
 from ordermart.llm.tokenizing import default_tokenizer
+from ordermart.llm.toxicity import TOXIC, fit_toxicity, score_toxicity
 from ordermart.llm.vector_search import scaled_floor, top_inner_products
 from ordermart.llm.web_archives import read_archives, write_archives
 
@@ -84,3 +85,13 @@ def packed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every conversation from the point of view of each participant."""
     return rotate_perspectives(_table(spark, source_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels and texts of three quarters of the ids."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    known = ~is_held_out(F.col("doc_id"))
+    model = fit_toxicity(documents.where(known), labels.where(known))
+    return score_toxicity(documents, model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
