@@ -15,6 +15,7 @@ from ordermart.llm.language_id import identify_languages
 from ordermart.llm.near_duplicates import near_duplicate_classes
 from ordermart.llm.quality import GOOD, fit_quality, is_held_out, score_quality
 from ordermart.llm.repeated_passages import remove_repeated_passages
+from ordermart.llm.repetitions import find_runs
 from ordermart.llm.source_mixing import mix_sources
 from ordermart.llm.token_packing import pack_documents
 from ordermart.llm.tokenizing import default_tokenizer
@@ -95,3 +96,16 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """The periodic runs of at least 12 words in each document: their number, the longest one, and digests of all."""
+    found = find_runs(documents, least=12)
+    # Greatest length first, then smallest start, then smallest period: the least of these triples.
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("shorter"), run["start"].alias("start"), run["period"].alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.shorter")).alias("length"), "longest.period",
+        F.floor(F.lit(-1000) * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
