@@ -17,6 +17,7 @@ from ordermart.llm.quality import GOOD, fit_quality, is_held_out, score_quality
 from ordermart.llm.repeated_passages import remove_repeated_passages
 from ordermart.llm.repetitions import find_runs
 from ordermart.llm.source_mixing import mix_sources
+from ordermart.llm.token_alignment import default_vocabularies, weigh_links
 from ordermart.llm.token_packing import pack_documents
 from ordermart.llm.tokenizing import default_tokenizer
 from ordermart.llm.toxicity import TOXIC, fit_toxicity, score_toxicity
@@ -109,3 +110,13 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
         F.floor(F.lit(-1000) * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual their pairs are."""
+    found = weigh_links(_table(spark, source_dir, "documents"), *default_vocabularies())
+    n_links = F.size("links").cast("long")
+    return found.select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum",
+        F.when(n_links == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
