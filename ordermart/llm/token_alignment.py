@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import stored
+from ordermart.llm.tokenizing import Tokenizer, default_tokenizer, load
 from ordermart.llm.words import steps
 
 _STEP = 1 << 20  # bytes of text whose tokens are held together
@@ -32,59 +32,29 @@ _PART = 1 << 16  # characters that are encoded at once
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: its own if it shows, else one from 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
-class Aligner:
-    """Both vocabularies, and the bytes that each of their tokens stands for."""
-
-    def __init__(self, byte_level: str, pieces: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = tokenizers.Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        letters, names = _byte_letters(), self.a.get_vocab()
-        self.a_bytes = [b""] * (max(names.values()) + 1)
-        for name, number in names.items():
-            self.a_bytes[number] = bytes(letters[x] for x in name) if all(x in letters for x in name) else name.encode()
-        self.b_bytes = [
-            bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
-            for i, name in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+class Pieces:
+    """A sentence-piece vocabulary, and the bytes that each of its tokens stands for."""
+
+    def __init__(self, path: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.spelt = [
+            bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+            for i, name in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))
         ]
-        if any(b" " in token.lstrip(b" ") for token in self.b_bytes):
+        if any(b" " in token.lstrip(b" ") for token in self.spelt):
             raise ValueError("tokens that go on after a space can't be encoded in parts")
-        self.a_sizes, self.b_sizes = (np.array([len(x) for x in tokens]) for tokens in (self.a_bytes, self.b_bytes))
-        numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in numbers]
+        self.lengths = np.array([len(x) for x in self.spelt])
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """The ids of each text in A, with a space before it, and in B, which adds that space.
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text, before which the vocabulary puts a space; none if they don't spell it.
 
-        Long texts are encoded in parts.  No token of either vocabulary reaches across a
-        single space between two words, except that it begins the next one, so
-        the ids are those of the whole text.
+        Long texts are encoded in parts: no token reaches across a single space
+        between two words, except that it begins the next one.
         """
-        parts = [list(_parts(text)) for text in texts]
-        flat = [part for text in parts for part in text]
-        a = iter(self.a.encode_batch([f" {part}" for part in flat], add_special_tokens=False))
-        b = iter(self.b.encode(flat, num_threads=1))
-        for text in parts:
-            yield [i for _ in text for i in next(a).ids], [i for _ in text for i in next(b)]
-
-
-@cache
-def load(byte_level: str, pieces: str) -> Aligner:
-    """Vocabularies that a Python process reads once."""
-    return Aligner(byte_level, pieces)
-
-
-def default_vocabularies() -> tuple[str, str]:
-    """A byte-level vocabulary of 50,257 tokens and one of 32,000 pieces in the folder that ``TOKENIZER_DIR`` names."""
-    return tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+        if not text:
+            return []
+        ids = [i for part in _parts(text) for i in self.model.encode(part)]
+        return ids if b"".join(map(self.spelt.__getitem__, ids)) == f" {text}".encode() else []
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -95,6 +65,23 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+@cache
+def load_pieces(path: str) -> Pieces:
+    """A vocabulary that a Python process reads once."""
+    return Pieces(path)
+
+
+@cache
+def _written(n: int) -> list[str]:
+    """Each id below ``n`` followed by a comma, then each followed by ``|``, then by ``;``."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(n)]
+
+
+def default_vocabularies() -> tuple[str, str]:
+    """The byte-level vocabulary of ``default_tokenizer`` and one of 32,000 pieces in the folder that ``TOKENIZER_DIR`` names."""
+    return default_tokenizer(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def gallop(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     """For each value of ``wanted``, the first place in ``among`` that holds it or more.
 
@@ -135,43 +122,39 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, place[both]
 
 
-def align_texts(texts: pa.Array, aligner: Aligner) -> pa.RecordBatch:
+def align_texts(texts: pa.Array, tokenizer: Tokenizer, pieces: Pieces) -> pa.RecordBatch:
     """``n_a``, ``n_b``, ``groups`` and ``links`` of each text, as ``align_tokens`` describes them."""
-    a_ids, b_ids, n_a, n_b = [], [], [], []
-    values = [value or "" for value in texts.to_pylist()]
-    for value, (a, b) in zip(values, aligner.encode(values)):
-        spelt = f" {value}".encode()
-        if not value or b"".join([aligner.a_bytes[i] for i in a]) != spelt or b"".join([aligner.b_bytes[i] for i in b]) != spelt:
-            a = b = []
-        n_a.append(len(a))
-        n_b.append(len(b))
-        a_ids += a
-        b_ids += b
-    a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+    lists = [np.array(pieces.encode(text), np.int64) for text in texts.fill_null("").to_pylist()]
+    n_b = np.array([len(x) for x in lists], np.int64)
+    b = np.concatenate([*lists, np.zeros(0, np.int64)])
+    spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
+    a, first = tokenizer.encode(pc.if_else(pa.array(n_b > 0), spaced, ""))
+    a, n_a = a.astype(np.int64), np.diff(first)
     # Every text ends in both lists, so the texts of a batch can be searched as one.
-    a_last, b_last = common_ends(np.cumsum(aligner.a_sizes[a]), np.cumsum(aligner.b_sizes[b]))
+    a_last, b_last = common_ends(np.cumsum(tokenizer.lengths[a]), np.cumsum(pieces.lengths[b]))
     a_many, b_many = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
     # Written out, a group's tokens of A come first, then those of B.
+    kinds = max(len(tokenizer.lengths), len(pieces.spelt))
     order = np.empty(len(a) + len(b), np.int64)
-    kinds = len(aligner.written) // 3
     a_place = np.arange(len(a)) + np.repeat(b_last + 1 - b_many, a_many)
     b_place = np.arange(len(b)) + np.repeat(a_last + 1, b_many)
     order[a_place], order[b_place] = a, b
     order[a_place[a_last]] += kinds
     order[b_place[b_last]] += 2 * kinds
-    tokens = np.append(0, np.cumsum(np.add(n_a, n_b)))
-    groups = ["".join(map(aligner.written.__getitem__, order[low:high].tolist()))[:-1] for low, high in zip(tokens[:-1], tokens[1:])]
-    links = pa.array(a[a_last] * len(aligner.b_bytes) + b[b_last], pa.int64())
-    cuts = pa.array(np.searchsorted(a_last, np.append(0, np.cumsum(n_a))), pa.int32())
+    tokens, written = np.append(0, np.cumsum(n_a + n_b)), _written(kinds).__getitem__
+    groups = ["".join(map(written, order[low:high].tolist()))[:-1] for low, high in zip(tokens[:-1], tokens[1:])]
+    links = pa.array(a[a_last] * len(pieces.spelt) + b[b_last], pa.int64())
+    cuts = pa.array(np.searchsorted(a_last, first), pa.int32())
     return pa.record_batch(
         [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pa.ListArray.from_arrays(cuts, links)],
         ["n_a", "n_b", "groups", "links"],
     )
 
 
-def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def align_tokens(documents: DataFrame, ranks: str, pieces: str) -> DataFrame:
     """The tokens of each text in two vocabularies, in groups that stand for the same bytes.
 
+    ``ranks`` is the rank file of the byte-level vocabulary, ``pieces`` the model file of the other.
     Returns ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``; ``groups``, such as
     ``5,7|2;9|1,4``: ids of A and B, a group after the other; and ``links``, the
     pairs of tokens that end together, one for each group, as ``id of A * size of B + id of B``.
@@ -181,7 +164,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, limit=_STEP):
-            found = align_texts(batch.column("text"), load(byte_level, pieces))
+            found = align_texts(batch.column("text"), load(ranks), load_pieces(pieces))
             yield pa.record_batch([batch.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -195,7 +178,7 @@ def count_links(aligned: DataFrame, pieces: int) -> DataFrame:
     return counts.join(best, F.col("link") % pieces == F.col("b")).select("link", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def weigh_links(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def weigh_links(documents: DataFrame, ranks: str, pieces: str) -> DataFrame:
     """``align_tokens`` with the support that the corpus gives to each text's links.
 
     ``count_sum`` adds up how often each link occurs in the corpus; ``n_best`` counts the
@@ -204,8 +187,8 @@ def weigh_links(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame
     together one is an end of the other, so the number of
     different links is below twice the letters of both vocabularies, whatever the corpus.
     """
-    aligned = stored(align_tokens(documents, byte_level, pieces), "aligned-tokens")
-    table = count_links(aligned, len(load(byte_level, pieces).b_bytes)).toArrow().sort_by("link")
+    aligned = stored(align_tokens(documents, ranks, pieces), "aligned-tokens")
+    table = count_links(aligned, len(load_pieces(pieces).spelt)).toArrow().sort_by("link")
     shared = documents.sparkSession.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("link", "count", "best")))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
