@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step of a Python stage holds as arrays.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -54,7 +54,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same wherever the word stands."""
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(self.data)), out=sums[1:])
+        sums[1:] = self.data  # one array holds the values, their products and the sums
+        sums[1:] += np.uint64(1)
+        sums[1:] *= powers(_BASE, len(self.data))
+        np.cumsum(sums, out=sums)
         return mixed((sums[self.ends] - sums[self.starts]) * powers(_INVERSE, len(self.data))[self.starts])
 
 
