@@ -54,6 +54,18 @@ def _dealt(group: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(group[order[a]]), order[a:b]
 
 
+def _later(order: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the windows in ``order`` repeat the first one of their hash, and which are that one.
+
+    ``keys`` are their documents, starts and hashes.  A window at the same place of the same document is
+    the same window, met again because the document's row occurs twice.
+    """
+    docs, starts, hashes = (key[order] for key in keys)
+    head = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
+    first = np.flatnonzero(head)[np.cumsum(head) - 1]
+    return order[(docs != docs[first]) | (starts != starts[first])], order[head]
+
+
 def _windows(width: int, parts: int):
     """Task over documents: the first windows of each hash, and where others repeat them, by part."""
 
@@ -68,12 +80,12 @@ def _windows(width: int, parts: int):
             hashes = hashes[at]
             docs = batch.column("doc_id").to_numpy()[text_of[at]]
             starts = at - words.first[text_of[at]]
-            order = np.argsort(hashes, kind="stable")
-            again = np.zeros(len(at), bool)
-            again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+            ids = batch.column("doc_id").to_numpy()
+            unique = (ids[1:] != ids[:-1]).all()
+            order = np.argsort(hashes, kind="stable") if unique else np.lexsort((starts, docs, hashes))
             rows = []
-            for repeated in (False, True):
-                mine = np.flatnonzero(again == repeated)
+            for repeated, mine in zip((True, False), _later(order, docs, starts, hashes)):
+                mine.sort()
                 for part, own in _dealt((hashes[mine] % np.uint64(parts)).astype(np.int64), parts):
                     own = mine[own]
                     top = None if repeated else hashes[own].view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
@@ -106,7 +118,7 @@ def _repeats(parts: int):
             same = np.append(hashes[order[1:]] == hashes[order[:-1]], False)
             order = order[same | np.roll(same, 1)]
             order = order[np.lexsort((starts[order], docs[order], hashes[order]))]
-            later = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
+            later, _ = _later(order, docs, starts, hashes)
             found.append((docs[later], starts[later]))
         docs, starts = map(np.concatenate, zip(*found))
         order = np.lexsort((starts, docs))
@@ -147,8 +159,10 @@ def repeated_intervals(documents: DataFrame, width: int = 20) -> DataFrame:
     ``documents`` has ``doc_id`` (not NULL) and ``text``.  Documents in which
     nothing repeats have no row.
     """
+    # Parts grow in number with the input, not in size: an input partition makes more than enough for one.
+    least = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * documents.rdd.getNumPartitions())
     parts = 64
-    while parts < int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    while parts < least:
         parts *= 2
     windows = documents.select("doc_id", "text").mapInArrow(
         _windows(width, parts), "part int, docs binary, starts binary, hashes binary"
