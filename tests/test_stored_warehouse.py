@@ -16,7 +16,7 @@ from ordermart.schemas import STAGING_TABLES
 def _copy(source_dir: str) -> str:
     root = tempfile.mkdtemp(prefix="inputs-")
     for name in STAGING_TABLES:
-        shutil.copy(os.path.join(source_dir, f"{name}.parquet"), root)
+        shutil.copyfile(os.path.join(source_dir, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
 
 
