@@ -16,6 +16,7 @@ from ordermart.plans.history import address_history
 from ordermart.plans.orders import CurrentOrdersTable, current_orders
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import STAGING_TABLES
+from ordermart.sources.raw import inputs_fingerprint
 from ordermart.sources.staging import staged_input
 from ordermart.sources.tables import TableStore
 
@@ -40,10 +41,10 @@ class Inputs:
 
 def orders_current_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the whole order feed into ``orders_current`` (one current row per
-    order) and return the table.  Rerunning on the same rows changes nothing."""
+    order) and return the table.  Rerunning on the same files stores nothing."""
     wh = Warehouse.for_source(spark, source_dir)
     table = CurrentOrdersTable(spark, wh.root)
-    table.merge(staged_input(spark, source_dir, "customer_orders"))
+    table.merge(staged_input(spark, source_dir, "customer_orders"), inputs_fingerprint(spark, source_dir, ("customer_orders",)))
     return table.read()
 
 
@@ -126,6 +127,12 @@ def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.seller_customer_distance(i.current, i["order_items"], i["customers"], i["sellers"], i["geolocation"])
 
 
+def nearest_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: how far items travelled, and how far the nearest seller of the same product is."""
+    i = Inputs(spark, source_dir)
+    return A.nearest_seller_distance(i.current, i["order_items"], i["customers"], i["sellers"], i["geolocation"])
+
+
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight as a share of what buyers paid, per category."""
     i = Inputs(spark, source_dir)

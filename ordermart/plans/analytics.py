@@ -20,10 +20,12 @@ from ordermart.functions.geo import haversine_km
 from ordermart.functions.normalize import UNKNOWN, calendar_days, label_normal_form, month_start
 from ordermart.functions.numeric import exact_sum, round_money_ratio, round_ratio
 from ordermart.config import ensure_checkpoint_dir
+from ordermart.operators.nearest import nearest_distance_km
 from ordermart.operators.ranking import top_k_per_group, value_ranks
 from ordermart.plans.lookups import (
     distinct_items,
     distinct_payments,
+    home_zip,
     order_customer_state,
     party_state,
     person_orders,
@@ -318,6 +320,37 @@ def seller_customer_distance(
     )
 
 
+def nearest_seller_distance(
+    current: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """How far items travelled, and how far the nearest seller of the same product is.
+
+    Items are added up per product and customer zip first; every later step handles one row for those.
+    """
+    centroids = zip_centroids(geolocation)
+    homes = party_state(customers, "customer_id", "customer_zip_code_prefix", geolocation)
+    shops = home_zip(sellers, "seller_id", "seller_zip_code_prefix").join(centroids, "zip").select(
+        "seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
+    )
+    buyers = current.select("order_id", "customer_id").join(homes, "customer_id").join(centroids, "zip").select(
+        "order_id", F.col("state").alias("customer_state"), "lat", "lng"
+    )
+    sent = (
+        distinct_items(items).select("order_id", "product_id", "seller_id").join(shops, "seller_id").join(buyers, "order_id")
+        .groupBy("customer_state", "product_id", "lat", "lng")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum(haversine_km("lat", "lng", "s_lat", "s_lng")).alias("km"))
+    )
+    offers = items.select("product_id", "seller_id").distinct().join(shops, "seller_id").select(
+        "product_id", F.col("s_lat").alias("lat"), F.col("s_lng").alias("lng")
+    )
+    nearest = nearest_distance_km(sent, offers, "product_id")
+    return sent.join(nearest, ["product_id", "lat", "lng"]).groupBy("customer_state").agg(
+        F.sum("items").cast("bigint").alias("items"),
+        (F.sum("km") / F.sum("items")).alias("avg_distance_km"),
+        (F.sum(F.col("nearest_km") * F.col("items")) / F.sum("items")).alias("avg_nearest_km"),
+    )
+
+
 def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     rows = distinct_items(items).where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
     sums = with_category(rows, products).groupBy("category").agg(

@@ -59,6 +59,6 @@ class CurrentOrdersTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert new orders and replace rows that a better row supersedes."""
-        self.table.merge(batch)
+    def merge(self, batch: DataFrame, source: str = "") -> None:
+        """Insert new orders and replace rows that a better row supersedes, unless ``source`` was merged before."""
+        self.table.merge(batch, source)

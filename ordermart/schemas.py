@@ -49,6 +49,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "review_id string, order_id string, review_score int, "
         "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz"
     ),
+    "product_names": "product_id string, product_name string",
 }
 
 # Other headers under which a column arrives in some extracts.

@@ -58,10 +58,12 @@ class MergedTable:
         # A single batch was combined before it was written.
         return rows if len(batches) == 1 else self.combine(rows)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Add the rows of ``batch``."""
+    def merge(self, batch: DataFrame, source: str = "") -> None:
+        """Add the rows of ``batch``; one whose ``source`` was merged before is not stored again."""
+        if source and self.exists() and not self.log.entries().where(F.col("note") == source).isEmpty():
+            return
         stored = self.batches()
-        stored.append(self._publish(self.combine(batch), stored, ""))
+        stored.append(self._publish(self.combine(batch), stored, source))
         if len(stored) > self.compact_after:
             self._publish(self._rows(stored), stored, _COMPACTED)
 

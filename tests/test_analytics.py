@@ -23,6 +23,7 @@ UNORDERED = [
     "basket_size_distribution",
     "category_pair_cooccurrence",
     "seller_customer_distance",
+    "nearest_seller_distance",
     "freight_share_by_category",
     "seller_rank_within_state",
     "top_products_per_category",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs import models
 from ordermart.jobs.analytics import Inputs
 from ordermart.models import fits
+from ordermart.models.categories import impute_product_categories
 
 
 def test_least_squares_matches_numpy(spark, sf001):
@@ -66,22 +67,32 @@ def test_classifier_is_no_worse_than_majority_on_held_out_orders(spark, sf001):
     assert accuracy >= majority - 0.02
 
 
-def test_imputation_is_no_worse_than_most_common_category_on_held_out_products(spark, sf001):
-    from ordermart.models.learn import impute_product_categories
-    from ordermart.functions.normalize import label_normal_form
-
-    i = Inputs(spark, sf001)
-    products = i["products"]
-    truth = products.where(F.col("product_category").isNotNull()).groupBy("product_id").agg(
-        F.min(label_normal_form("product_category")).alias("truth")
-    )
-    hidden = truth.where(F.pmod(F.xxhash64("product_id"), F.lit(5)) == 0)
-    masked = products.join(hidden.select("product_id"), "product_id", "left").withColumn(
-        "product_category",
-        F.when(F.col("product_id").isin([r[0] for r in hidden.select("product_id").collect()]), F.lit(None)).otherwise(F.col("product_category")),
+def test_categories_are_predicted_twice_as_often_as_the_most_common_one_is_right(spark, sf001):
+    found = models.product_category_imputation(spark, sf001).toPandas()
+    assert found["product_id"].is_unique and found["predicted_category"].notna().all()
+    known = found[~found["imputed"]]
+    right = (known["product_category"] == known["predicted_category"]).mean()
+    assert right >= 2 * known["product_category"].value_counts(normalize=True).iloc[0]
+    assert (found["product_category"] == found["predicted_category"])[found["imputed"]].all()
+
+
+def test_a_product_is_told_by_others_and_never_by_itself(spark):
+    # Invented products: two lamps and a chair are known, one lamp and one nameless product are not.
+    products = spark.createDataFrame(
+        [("l1", "Lamps"), ("l1", "Lamps"), ("l2", "lamps "), ("l3", None), ("c1", "chairs"), ("x", None)],
+        "product_id string, product_category string",
+    ).selectExpr("*", *[f"CAST(NULL AS double) AS product_{c}" for c in ("weight_g", "length_cm", "height_cm", "width_cm")])
+    names = spark.createDataFrame(
+        [("l1", "Bright LAMP"), ("l2", " lamp"), ("l3", "lamp "), ("c1", "oak chair"), ("x", None), ("gone", "lamp")],
+        "product_id string, product_name string",
     )
-    imputed = impute_product_categories(i["order_items"], masked).join(hidden, "product_id").toPandas()
-    assert len(imputed) == hidden.count()
-    accuracy = (imputed["imputed_category"] == imputed["truth"]).mean()
-    baseline = truth.groupBy("truth").count().agg(F.max("count")).first()[0] / truth.count()
-    assert accuracy >= baseline - 0.01
+    items = spark.createDataFrame([("c1", None), ("l1", "s")], "product_id string, seller_id string")
+    rows = {r[0]: tuple(r)[1:] for r in impute_product_categories(products, names, items).collect()}
+    assert rows == {
+        "l1": ("lamps", False, "lamps"), "l2": ("lamps", False, "lamps"), "l3": ("lamps", True, "lamps"),
+        "c1": ("chairs", False, "lamps"),  # no other product is a chair
+        "x": ("lamps", True, "lamps"),
+    }
+    alone = impute_product_categories(products.where("product_id = 'c1'"), names, items).first()
+    assert tuple(alone) == ("c1", "chairs", False, None)
+    assert impute_product_categories(products.limit(0), names, items).count() == 0
