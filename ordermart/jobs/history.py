@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans.history import DEFAULT_START, ProductHistoryTable, version_at_purchase
 from ordermart.plans.warehouse import Warehouse
+from ordermart.sources.raw import inputs_fingerprint
 from ordermart.sources.staging import staged_input
 from ordermart.streaming import jobs as streams
 
@@ -22,12 +23,13 @@ def scd2_products_merge(spark: SparkSession, source_dir: str, start: str = DEFAU
     """Merge all product extracts into the type 2 product history and return it.
 
     The history starts from the product file (valid from ``start``); merging
-    the same extracts again leaves it unchanged.
+    the same files again stores nothing.
     """
     table = ProductHistoryTable(spark, _root(spark, source_dir, "history"), start=start)
     table.merge(
         products=staged_input(spark, source_dir, "products"),
         updates=staged_input(spark, source_dir, "product_updates"),
+        source=inputs_fingerprint(spark, source_dir, ("products", "product_updates")),
     )
     return table.read()
 

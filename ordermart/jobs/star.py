@@ -26,7 +26,7 @@ from ordermart.plans.warehouse import (
 from ordermart.plans.dimensions import build_dimension, dimension_specs
 from ordermart.schemas import STAGING_TABLES
 from ordermart.sources.raw import inputs_fingerprint
-from ordermart.sources.staging import staged_input
+from ordermart.sources.staging import staged_input, staged_inputs
 from ordermart.sources.tables import TableStore
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -35,10 +35,14 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     )
 
 
-def _build_note(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None, fmt: str) -> str:
+def _today(spark: SparkSession) -> _dt.date:
+    """The current date in the session's time zone."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
+def _build_note(spark: SparkSession, source_dir: str, as_of: _dt.date | str, fmt: str) -> str:
     """What a build depends on: the validity date and the files of its inputs."""
-    day = as_of or _dt.datetime.now(_dt.timezone.utc).date()
-    return f"as_of={day} inputs={inputs_fingerprint(spark, source_dir, tuple(STAGING_TABLES), fmt)}"
+    return f"as_of={as_of} inputs={inputs_fingerprint(spark, source_dir, tuple(STAGING_TABLES), fmt)}"
 
 
 def published_build(
@@ -50,6 +54,7 @@ def published_build(
     Stages and builds only where no published build has these inputs and ``as_of``.
     """
     wh = Warehouse.for_source(spark, source_dir)
+    as_of = as_of or _today(spark)
     note = _build_note(spark, source_dir, as_of, fmt)
     run = wh.log.latest_run(table="fact_sales", note=note)
     if run is None:
@@ -118,7 +123,7 @@ def csv_inferred_scan(spark: SparkSession, csv_dir: str, source_dir: str) -> Dat
     ``source_dir``.  Columns: table_name, declared_rows, inferred_rows,
     only_declared, only_inferred."""
     from ordermart.plans.quality import same_rows_report
-    from ordermart.sources.staging import staged_inferred_csv, staged_inputs
+    from ordermart.sources.staging import staged_inferred_csv
 
     declared = staged_inputs(spark, source_dir)
     inferred = {name: staged_inferred_csv(spark, csv_dir, name) for name in STAGING_TABLES}
@@ -141,6 +146,7 @@ def build_star_schema(
     """Stage the inputs, build six dimensions and two facts, publish them as one
     set, register them as SQL views, and report the rows written per table."""
     wh = Warehouse.for_source(spark, source_dir)
+    as_of = as_of or _today(spark)
     note = _build_note(spark, source_dir, as_of, fmt)
     wh.stage(source_dir, fmt)
     result = wh.build(as_of=as_of, note=note)
@@ -148,50 +154,48 @@ def build_star_schema(
     return _counts_frame(spark, result.counts)
 
 
-def rebuild_after_interrupted_load(
-    spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None
-) -> DataFrame:
-    """Rerun the whole build after a stopped one.
-
-    Output of a stopped run sits in a run folder that was never published, so
-    it is ignored; the rerun restages every input, writes a fresh run and
-    publishes it only when all tables are written and their keys checked.
-    """
-    return build_star_schema(spark, source_dir, as_of)
-
-
 def warehouse_entry_point(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw inputs -> staging -> dimensions and facts -> top five categories."""
     build_star_schema(spark, source_dir)
     return top_categories_by_revenue(spark, source_dir)
 
 
-def _dim(name: str):
+def _published_table(name: str):
     def job(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
-        return published_build(spark, source_dir, as_of=as_of).read(name)
+        wh = Warehouse.for_source(spark, source_dir)
+        day = as_of or _today(spark)
+        note = _build_note(spark, source_dir, day, "parquet")
+        run = wh.log.latest_run(table=name, note=note)
+        if run is None:  # neither a build of the whole warehouse nor one of this table
+            inputs = staged_inputs(spark, source_dir)
+            run = wh.build_payments(inputs, day, note) if name == "fact_payments" else wh.build_dimension(name, inputs, day, note)
+        return wh.log.store(run).read(name)
 
     job.__name__ = name
     return job
 
 
-dim_customers = _dim("dim_customers")
+dim_customers = _published_table("dim_customers")
 dim_customers.__doc__ = "Versioned customer dimension: distinct (id, person, zip) rows, keyed."
-dim_geolocation = _dim("dim_geolocation")
+dim_geolocation = _published_table("dim_geolocation")
 dim_geolocation.__doc__ = "Location dimension: one keyed row per distinct observed point of a zip."
-dim_products = _dim("dim_products")
+dim_products = _published_table("dim_products")
 dim_products.__doc__ = "Versioned product dimension: distinct defaulted product rows, keyed."
-dim_sellers = _dim("dim_sellers")
+dim_sellers = _published_table("dim_sellers")
 dim_sellers.__doc__ = "Versioned seller dimension: distinct (seller, zip) rows, keyed."
-dim_orders = _dim("dim_orders")
+dim_orders = _published_table("dim_orders")
 dim_orders.__doc__ = "Order dimension: distinct (order, status) pairs, keyed."
-dim_dates = _dim("dim_dates")
+dim_dates = _published_table("dim_dates")
 dim_dates.__doc__ = "Date dimension: one keyed row per distinct purchase timestamp with calendar parts."
-fact_sales = _dim("fact_sales")
-fact_sales.__doc__ = "Sales fact at point grain: every order with each item, keyed to all dimensions."
-fact_payments = _dim("fact_payments")
+fact_payments = _published_table("fact_payments")
 fact_payments.__doc__ = "Payment fact: payments of known, dated orders, keyed."
 
 
+def fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Sales fact at point grain: every order with each item, keyed to all dimensions."""
+    return published_build(spark, source_dir, as_of=as_of).read("fact_sales")
+
+
 def geolocation_one_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     """One location per zip: known state and city first, then the smallest values."""
     from ordermart.plans.dimensions import one_location_per_zip

@@ -122,9 +122,9 @@ class ProductHistoryTable:
     def initialized(self) -> bool:
         return self.table.exists()
 
-    def merge(self, products: DataFrame | None = None, updates: DataFrame | None = None) -> None:
-        """Add initial products and/or extracts."""
-        self.table.merge(observations(products, updates, start=None))
+    def merge(self, products: DataFrame | None = None, updates: DataFrame | None = None, source: str = "") -> None:
+        """Add initial products and/or extracts, unless ``source`` was merged before."""
+        self.table.merge(observations(products, updates, start=None), source)
 
 
 def purchase_times(orders: DataFrame) -> DataFrame:

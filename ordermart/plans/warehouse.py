@@ -148,6 +148,32 @@ class Warehouse:
         self.log.publish(run_id, counts, note=note)
         return BuildResult(run_id, counts)
 
+    def build_dimension(self, name: str, inputs: dict[str, DataFrame], as_of: _dt.date | str, note: str = "") -> str:
+        """Build one dimension alone and publish it as a run of its own; returns the run."""
+        run_id = new_run_id()
+        self._publish_checked(run_id, {name: self._write_dimension(run_id, name, inputs, as_of)}, note)
+        return run_id
+
+    def build_payments(self, inputs: dict[str, DataFrame], as_of: _dt.date | str, note: str = "") -> str:
+        """Build the payments fact with the one dimension that it refers to; returns their run."""
+        run_id = new_run_id()
+        counts = {"dim_dates": self._write_dimension(run_id, "dim_dates", inputs, as_of)}
+        store = self.log.store(run_id)
+        fact = payments_fact(inputs["payments"], inputs["customer_orders"], store.read("dim_dates"))
+        counts["fact_payments"] = store.overwrite_counted(self._with_earlier_columns(fact, "fact_payments"), "fact_payments")
+        self._publish_checked(run_id, counts, note)
+        return run_id
+
+    def _write_dimension(self, run_id: str, name: str, inputs: dict[str, DataFrame], as_of: _dt.date | str) -> int:
+        spec = dimension_specs()[name]
+        return self.log.store(run_id).overwrite_counted(build_dimension(inputs[spec.source], spec, as_of), name)
+
+    def _publish_checked(self, run_id: str, counts: dict[str, int], note: str) -> None:
+        for name in counts:
+            if key_violations(self.log.store(run_id).read(name), KEY_COLUMNS[name]):
+                raise DuplicateKeyError(f"{name}.{KEY_COLUMNS[name]} is NULL or repeats")
+        self.log.publish(run_id, counts, note)
+
     def _with_earlier_columns(self, fact: DataFrame, name: str) -> DataFrame:
         """``fact`` with the columns of its last published version first."""
         earlier = self.log.latest_run(table=name)
@@ -168,10 +194,11 @@ class Warehouse:
 
     # -- reading -------------------------------------------------------------
     def current(self) -> TableStore:
-        store = self.log.latest_store()
-        if store is None:
+        """The newest build of the whole warehouse."""
+        run = self.log.latest_run(table="fact_sales")
+        if run is None:
             raise RuntimeError(f"no published build under {self.root}")
-        return store
+        return self.log.store(run)
 
     def table(self, name: str) -> DataFrame:
         if name == "geolocation_one_per_zip":

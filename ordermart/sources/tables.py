@@ -164,7 +164,3 @@ class RunLog:
             if wanted is not None:
                 log = log.where(F.col(column) == wanted)
         return log.agg(F.max("run_id")).first()[0]
-
-    def latest_store(self) -> TableStore | None:
-        run = self.latest_run()
-        return None if run is None else self.store(run)
