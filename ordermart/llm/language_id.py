@@ -30,11 +30,32 @@ SLOTS = 1 << 15
 TEMPER = 0.3  # neighbouring trigrams share bytes, so each counts for less than a whole observation
 SMOOTHING = 5.0  # pages that the next higher level counts for
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+_MARK = re.compile(r"<(?:(script|style)\b|(!--))?", re.I)
+_ENDS = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "!--": re.compile("-->")}
 
 
 def visible_text(page: str | None) -> str:
-    return html.unescape(_HIDDEN.sub(" ", page or ""))
+    """A page without its markup, scripts, styles and comments.
+
+    One pass from mark to mark: where each kind of part ends next is looked up once and kept
+    until the pass is beyond it, so marks that are never closed cost no further search.
+    A script, style or comment without an end hides its own mark only.
+    """
+    page, kept, at, seen = page or "", [], 0, 0
+    ends: dict[str, tuple[int, int]] = {}
+    while mark := _MARK.search(page, seen):
+        stop = page.find(">", mark.end())
+        if stop < 0:  # nothing closes any more
+            break
+        stop += 1
+        if kind := (mark[1] or mark[2] or "").lower():
+            if ends.get(kind, (-1, 0))[0] < mark.end():
+                end = _ENDS[kind].search(page, mark.end())
+                ends[kind] = end.span() if end else (len(page) + 1, 0)
+            stop = ends[kind][1] or stop
+        kept.append(page[at : mark.start()])
+        at = seen = stop
+    return html.unescape(" ".join([*kept, page[at:]]))
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +130,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
             )
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
     evidence = stored(
         pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), declared.alias("declared"), "html")
         .mapInArrow(read, "page_id bigint, host string, declared string, text array<double>")

@@ -18,5 +18,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it from there, so later steps survive lost executors."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    # Small row groups, since a task holds one in memory while it writes.
+    df.write.option("parquet.block.size", 16 << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
