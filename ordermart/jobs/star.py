@@ -400,10 +400,11 @@ def incremental_fact_sales_append(
     natural columns; the result equals one full build.
 
     Batch one: orders purchased before the cutoff and their items.  Batch two:
-    the other orders (later or without purchase time) and their items.  The
-    reference dimensions (customers, products, sellers, locations) are loaded
-    whole with the first batch.  The order and date dimensions grow with each
-    batch, keeping existing keys.  The second batch appends two kinds of rows
+    the other orders (later or without purchase time) and their items.  All six
+    dimensions grow with each batch, keeping existing keys: the first brings
+    the customers, products, sellers and locations that its orders refer to,
+    with all rows of each, and the second brings the rest.  So no later dimension row
+    belongs to an earlier fact row, but for orders.  The second batch appends two kinds of rows
     and rewrites nothing: its own orders joined to all dimensions, and rows of
     first-batch orders for order-dimension rows that only the second batch
     brought (an order re-sent with another status).
@@ -423,19 +424,25 @@ def incremental_fact_sales_append(
     def items_of(batch: DataFrame) -> DataFrame:
         return items.join(batch.select("order_id").distinct(), "order_id", "left_semi")
 
-    for name, source in (
-        ("dim_customers", staged["customers"]),
-        ("dim_geolocation", staged["geolocation"]),
-        ("dim_products", staged["products"]),
-        ("dim_sellers", staged["sellers"]),
+    first_items = items_of(first)
+    for name, source, key, used in (
+        ("dim_customers", "customers", "customer_id", first),
+        ("dim_products", "products", "product_id", first_items),
+        ("dim_sellers", "sellers", "seller_id", first_items),
     ):
-        wh.extend_dimension(store, name, source)
+        wh.extend_dimension(store, name, staged[source].join(used.select(key).distinct(), key, "left_semi"))
+    homes = store.read("dim_customers").select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct()
+    wh.extend_dimension(store, "dim_geolocation", staged["geolocation"].join(homes, "geolocation_zip_code_prefix", "left_semi"))
     wh.extend_dimension(store, "dim_orders", first)
     wh.extend_dimension(store, "dim_dates", first)
     dims = {name: store.read(name) for name in DIMENSION_ORDER}
-    store.overwrite(sales_fact(first, items_of(first), dims, dims["dim_geolocation"]), "fact_sales")
+    store.overwrite(sales_fact(first, first_items, dims, dims["dim_geolocation"]), "fact_sales")
 
     last_first_key = store.read("dim_orders").agg(F.max("order_key").alias("m")).first()["m"]
+    for name, source in (
+        ("dim_customers", "customers"), ("dim_products", "products"), ("dim_sellers", "sellers"), ("dim_geolocation", "geolocation"),
+    ):
+        wh.extend_dimension(store, name, staged[source])
     wh.extend_dimension(store, "dim_orders", second)
     wh.extend_dimension(store, "dim_dates", second)
     dims = {name: store.read(name) for name in DIMENSION_ORDER}

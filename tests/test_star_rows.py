@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ordermart.jobs import analytics, history, star
-from ordermart.plans.warehouse import KEY_COLUMNS, Warehouse
+from ordermart.plans.warehouse import DIMENSION_ORDER, KEY_COLUMNS, Warehouse
 from ordermart.schemas import RAW_SCHEMAS
 
 DAY = dt.date(2021, 3, 4)
@@ -84,3 +84,14 @@ def test_merging_the_same_files_again_stores_nothing(spark, inputs):
         stored = spark.read.parquet(f"{root}/{table}/_published").count()
         assert sorted(job(spark, inputs).collect(), key=repr) == sorted(first, key=repr)
         assert spark.read.parquet(f"{root}/{table}/_published").count() == stored == 1
+
+
+def test_two_batches_end_as_one_load(spark, sf0001):
+    batches = star.incremental_fact_sales_append(spark, sf0001)
+    whole = star.fact_sales(spark, sf0001).select(batches.columns)
+    assert batches.exceptAll(whole).isEmpty() and whole.exceptAll(batches).isEmpty()
+    root = f"{Warehouse.for_source(spark, sf0001).root}/incremental"
+    newest = max(os.listdir(root))
+    for name in DIMENSION_ORDER:
+        grown, full = spark.read.parquet(f"{root}/{newest}/{name}"), star.published_build(spark, sf0001).read(name)
+        assert grown.select(KEY_COLUMNS[name]).distinct().count() == grown.count() == full.count()
