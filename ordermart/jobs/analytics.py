@@ -8,15 +8,18 @@ write tables, under the session's warehouse folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import analytics as A
-from ordermart.plans import approximate, dashboards, quality
+from ordermart.plans import approximate, assortment, dashboards, periods, quality
 from ordermart.plans.history import address_history
 from ordermart.plans.orders import CurrentOrdersTable, current_orders
+from ordermart.plans.profile import column_profile
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import STAGING_TABLES
-from ordermart.sources.raw import inputs_fingerprint
+from ordermart.sources.raw import input_path, inputs_fingerprint
 from ordermart.sources.staging import staged_input
 from ordermart.sources.tables import TableStore
 
@@ -315,3 +318,29 @@ def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each person lived over time, from the zips of their orders."""
     i = Inputs(spark, source_dir)
     return address_history(i.current, i["customers"])
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by revenue rank, in classes A (80% of revenue), B (to 95%) and C."""
+    i = Inputs(spark, source_dir)
+    return assortment.product_abc_classes(i.current, i["order_items"])
+
+
+def product_bundles(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
+    """Sets of products, of any size, that several orders contain."""
+    return assortment.product_bundles(Inputs(spark, source_dir)["order_items"], min_orders)
+
+
+def input_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the seven inputs as delivered: gaps, repeats and extremes."""
+    return reduce(DataFrame.unionByName, [
+        column_profile(spark.read.parquet(input_path(source_dir, name)), name) for name in STAGING_TABLES
+    ])
+
+
+def buyers_and_delivery_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers and delivery days for every span of months, from stored monthly summaries."""
+    i = Inputs(spark, source_dir)
+    summaries = periods.monthly_summaries(i.current, i["customers"], i["geolocation"])
+    stored = TableStore(spark, Warehouse.for_source(spark, source_dir).root).overwrite(summaries, "monthly_buyer_summaries")
+    return periods.any_period(stored)

@@ -144,13 +144,14 @@ def build_star_schema(
     spark: SparkSession, source_dir: str, as_of: _dt.date | str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Stage the inputs, build six dimensions and two facts, publish them as one
-    set, register them as SQL views, and report the rows written per table."""
+    set, name them in the session's catalog and views, and report the rows written per table."""
     wh = Warehouse.for_source(spark, source_dir)
     as_of = as_of or _today(spark)
     note = _build_note(spark, source_dir, as_of, fmt)
     wh.stage(source_dir, fmt)
     result = wh.build(as_of=as_of, note=note)
     wh.register_views(DIMENSION_ORDER + FACT_ORDER)
+    wh.register_tables()
     return _counts_frame(spark, result.counts)
 
 

@@ -14,6 +14,8 @@
   table.  Distinct values are cut into ranges at quantiles fixed up front,
   ranked locally, and shifted by the row counts of the earlier ranges; no
   step sees more than one range.
+* ``running_totals`` gives every row the sums of all rows before it in the same
+  way, over ranges of the whole sort order, so equal values don't meet in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.config import ensure_checkpoint_dir
 from ordermart.operators.sequence import RANGES
 
 
@@ -109,3 +112,28 @@ def value_ranks(
         F.col(value_col),
         (F.col("__offset") + F.col("__before") + 1).alias(rank_col),
     )
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str]) -> DataFrame:
+    """``df`` plus ``<c>_before`` and ``<c>_total`` for each ``c`` in ``sums``: its
+    sum over all earlier rows by ``order``, and over the whole table.
+
+    ``order`` must tell all rows apart.  Rows are sorted into ranges once and
+    kept there by a checkpoint; only one row per range meets in one task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy("__part").agg(*[F.sum(c).alias(c) for c in sums])
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "__part",
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__offset_{c}") for c in sums],
+        *[F.sum(c).over(Window.partitionBy()).alias(f"{c}_total") for c in sums],
+    )
+    local = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.select("*", *[F.coalesce(F.sum(c).over(local), F.lit(0)).alias(f"__local_{c}") for c in sums])
+    return before.join(F.broadcast(offsets), "__part").select(
+        *df.columns,
+        *[(F.col(f"__offset_{c}") + F.col(f"__local_{c}")).alias(f"{c}_before") for c in sums],
+        *[f"{c}_total" for c in sums],
+    )

@@ -212,6 +212,23 @@ class Warehouse:
             if store.exists(name):
                 store.register_view(name)
 
+    def register_tables(self, database: str = "ordermart", names: tuple[str, ...] = DIMENSION_ORDER + FACT_ORDER) -> None:
+        """Name the published tables in the session's catalog, as ``<database>.<table>``.
+
+        Every session that shares the catalog finds them there without this
+        library.  The catalog holds names only; dropping one deletes no file, and
+        a table of that name whose files belong to the catalog is an error.
+        """
+        store, catalog = self.current(), self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
+        for name in names:
+            table = f"{database}.{name}"
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} exists and is not a published table")
+                self.spark.sql(f"DROP TABLE `{database}`.`{name}`")
+            catalog.createTable(table, path=store.path(name), source=store.fmt)
+
     # -- incremental loads ---------------------------------------------------
     def extend_dimension(self, store: TableStore, name: str, staged: DataFrame, as_of=None) -> DataFrame:
         """Add rows of a new batch that the stored dimension lacks, with keys

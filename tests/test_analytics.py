@@ -47,6 +47,7 @@ UNORDERED = [
     "sales_cube",
     "open_order_backlog_by_day",
     "customer_address_history",
+    "product_abc_classes",
 ]
 
 ORDERED = ["cumulative_monthly_revenue", "late_delivery_satisfaction"]
