@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import analytics as A
-from ordermart.plans import approximate, assortment, dashboards, periods, quality
+from ordermart.plans import approximate, assortment, dashboards, periods, promises, quality
 from ordermart.plans.history import address_history
 from ordermart.plans.orders import CurrentOrdersTable, current_orders
 from ordermart.plans.profile import column_profile
@@ -344,3 +344,9 @@ def buyers_and_delivery_any_period(spark: SparkSession, source_dir: str) -> Data
     summaries = periods.monthly_summaries(i.current, i["customers"], i["geolocation"])
     stored = TableStore(spark, Warehouse.for_source(spark, source_dir).root).overwrite(summaries, "monthly_buyer_summaries")
     return periods.any_period(stored)
+
+
+def delivery_date_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A delivery date for each order, judged at its purchase, that 95 in 100 orders keep."""
+    i = Inputs(spark, source_dir)
+    return promises.delivery_date_promise(i.current, i["customers"], i["geolocation"])
