@@ -51,8 +51,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.schema_of(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """The stored table; with ``schema``, also one whose folder holds no rows yet."""
+        reader = self.spark.read.format(self.fmt)
+        return (reader.schema(schema) if schema else reader).load(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace rows and schema; returns the stored table."""

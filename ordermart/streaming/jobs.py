@@ -9,9 +9,10 @@ nothing (at-least-once delivery, exactly-once effect):
 * product extracts -> product history (recomputed per touched product, so
   late extracts land at their own time);
 * order items -> revenue per purchase day, as a stateful aggregation with no
-  watermark (its state is one row per day), so late items still update their
+  watermark (its state is one row per day and waiting order), so late items still update their
   day; each batch replaces the partitions of the days it changed with their
-  full new totals; purchase times are written once and joined per batch;
+  full new totals; purchase times are written once and joined per batch, and items
+  whose order is unknown wait, summed per order, until a later run knows it;
 * payments -> distinct payments per normalised type; re-sent rows are
   dropped by streaming de-duplication whose seen keys live in the checkpoint.
 
@@ -98,7 +99,11 @@ def _replace_partitions(store: TableStore, name: str, key: str) -> Callable[[Dat
 
 def stream_daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, root: str,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Item revenue per purchase day, updated as (late) items arrive."""
+    """Item revenue per purchase day, updated as (late) items arrive.
+
+    An item may come before its order.  It waits, and counts from the first run whose
+    ``orders`` know the order's purchase time.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     store = TableStore(spark, root)
     # The purchase time of every order is written once before the stream
@@ -108,16 +113,37 @@ def stream_daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, ro
         purchase_times(orders).where(F.col("purchase_time").isNotNull()), "order_purchase_times"
     )
     items = feed(spark, folder, "order_items", file_glob, max_files_per_trigger)
-    daily = (
-        items.join(purchased, "order_id")
-        .groupBy(F.to_date("purchase_time").alias("purchase_date"))
+    day = F.to_date("purchase_time")
+    sums = (
+        items.join(purchased, "order_id", "left")
+        .groupBy(day.alias("purchase_date"), F.when(day.isNull(), F.col("order_id")).alias("waiting_order"))
         .agg(
             F.count(F.lit(1)).alias("items"),
             F.sum(F.coalesce("price", F.lit(0))).cast("decimal(38,2)").alias("revenue"),
         )
     )
-    _run(daily, f"{root}/_checkpoints/daily_revenue", _replace_partitions(store, "daily_revenue", "purchase_date"), "update")
-    return store.read("daily_revenue").select("purchase_date", F.col("items").cast("bigint"), "revenue")
+    replace_days = _replace_partitions(store, "daily_revenue", "purchase_date")
+    replace_batch = _replace_partitions(store, "waiting_items", "batch")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        replace_days(batch.where("purchase_date IS NOT NULL").drop("waiting_order"), batch_id)
+        waiting = batch.where("purchase_date IS NULL").select(
+            F.col("waiting_order").alias("order_id"), "items", "revenue", F.lit(batch_id).cast("long").alias("batch")
+        )
+        replace_batch(waiting, batch_id)
+        batch.unpersist()
+
+    _run(sums, f"{root}/_checkpoints/daily_and_waiting", sink, "update")
+
+    days = store.read("daily_revenue", "items bigint, revenue decimal(38,2), purchase_date date")
+    waiting = store.read("waiting_items", "order_id string, items bigint, revenue decimal(38,2), batch bigint")
+    # An order's newest row has the sums of all its items that had to wait.
+    newest = waiting.groupBy("order_id").agg(F.max_by(F.struct("items", "revenue"), "batch").alias("sums"))
+    known_now = newest.join(purchased, "order_id").select(F.to_date("purchase_time").alias("purchase_date"), "sums.*")
+    return days.unionByName(known_now).groupBy("purchase_date").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    )
 
 
 def stream_payment_type_counts(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ordermart.plans.history import ProductHistoryTable
 from ordermart.plans.orders import CurrentOrdersTable
+from ordermart.plans.sql import sql_text
 from ordermart.sources.staging import staged_input
 from ordermart.streaming import jobs as streams
+from tests.oracle import assert_same_rows
 
 
 def _split_feed(spark, source_dir: str, name: str, folder: str, parts: int, order_col: str, descending: bool):
@@ -66,3 +68,16 @@ def test_product_stream_places_late_extracts(spark, sf0001):
     table = ProductHistoryTable(spark, os.path.join(work, "batch"))
     table.merge(products=products, updates=staged_input(spark, sf0001, "product_updates"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, table.read().collect()))
+
+
+def test_items_wait_for_orders_that_come_in_a_later_run(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-items-")
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    parts = _split_feed(spark, sf0001, "order_items", work, 3, "order_id", False)
+    orders = staged_input(spark, sf0001, "customer_orders")
+    root = os.path.join(work, "target")
+    for i, known in enumerate((orders.limit(0), orders.where("order_id < '8'"), orders)):
+        _move_files(parts[i], feed_dir, "order_items", i)
+        got = streams.stream_daily_revenue(spark, feed_dir, known, root, max_files_per_trigger=1)
+    assert_same_rows(got, sf0001, sql_text("stream_daily_revenue"))
