@@ -21,7 +21,7 @@ from ordermart.functions.normalize import UNKNOWN, calendar_days, label_normal_f
 from ordermart.functions.numeric import exact_sum, round_money_ratio, round_ratio
 from ordermart.config import ensure_checkpoint_dir
 from ordermart.operators.nearest import nearest_distance_km
-from ordermart.operators.ranking import top_k_per_group, value_ranks
+from ordermart.operators.ranking import running_totals, top_k_per_group, value_ranks
 from ordermart.plans.lookups import (
     distinct_items,
     distinct_payments,
@@ -386,9 +386,14 @@ def seller_rank_within_state(orders: DataFrame, items: DataFrame, sellers: DataF
     revenue = known.groupBy("seller_id").agg(exact_sum("price").alias("revenue"))
     states = party_state(sellers, "seller_id", "seller_zip_code_prefix", geolocation).select("seller_id", "state")
     rows = revenue.join(states, "seller_id", "left").withColumn("state", F.coalesce("state", F.lit(UNKNOWN)))
-    # One row per seller: the window ranks sellers of a state, not items.
-    rank = F.dense_rank().over(Window.partitionBy("state").orderBy(F.desc("revenue")))
-    return rows.select("seller_id", "state", "revenue", rank.cast("int").alias("rank_in_state"))
+    # Different revenues, counted along all states at once, so that a large state is ranked by many tasks.
+    steps = rows.select("state", "revenue", F.lit(1).alias("one")).distinct()
+    counted = running_totals(steps, [F.asc("state"), F.desc("revenue")], ["one"])
+    first = counted.groupBy("state").agg(F.min("one_before").alias("earlier_states"))
+    ranks = counted.join(first, "state").select(
+        "state", "revenue", (F.col("one_before") - F.col("earlier_states") + 1).cast("int").alias("rank_in_state")
+    )
+    return rows.join(ranks, ["state", "revenue"]).select("seller_id", "state", "revenue", "rank_in_state")
 
 
 def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
