@@ -16,8 +16,9 @@ duplicates where the weighted Jaccard similarity of these sets is at least 0.8.
    their bucket then meet all of it.
 4. Suggested pairs are verified on their whole texts, and the verified links
    make up classes.  Equal texts take part once.
-5. Where suggested pairs tie texts together that are not all in one class, every text of
-   that group is compared with every other, since samples only estimate which ones are nearest.
+5. Samples only estimate which texts are nearest, so groups that suggested pairs tie together but
+   links don't are searched exactly.  Two similar texts always share one of the rarest shingles that make up a fifth of
+   each one's weight.  Texts of different classes that share such a shingle are compared, and all that they are tied to by one.
 """
 
 from __future__ import annotations
@@ -250,18 +251,35 @@ def _verify(weights):
     return task
 
 
+def occurrences(own: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key and a weight for each shingle of a text.
+
+    A shingle's second occurrence counts as another shingle, so that the common weight of two texts is a sum over what both have.
+    """
+    own, at = np.sort(own), np.arange(len(own))
+    nth = at - np.maximum.accumulate(np.where(np.append(True, own[1:] != own[:-1])[: len(own)], at, 0))
+    return mixed(own + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), weights[(own % np.uint64(SLOTS)).astype(np.int64)]
+
+
+def rarest_keys(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Keys of the rarest shingles of a text, of which any similar text has at least one among its own rarest.
+
+    All texts rank shingles alike.  What two similar texts share weighs at least ``SIMILARITY`` of either text, so
+    the first shingle that they share comes before less than that is left.
+    """
+    keys, values = occurrences(own, weights)
+    order = np.lexsort((keys, -values))
+    left = np.cumsum(values[order][::-1])[::-1]
+    return keys[order][left >= SIMILARITY * values.sum() * (1 - 1e-9)]
+
+
 def similar_links(texts: list[np.ndarray], weights: np.ndarray) -> list[tuple[int, int]]:
     """Links between similar texts, given by their shingles: enough to join all that any similar pairs join.
 
-    All pairs are compared.  A shingle's second occurrence in a text counts as another shingle,
-    so that the common weight of two texts is a sum over what both have.
+    All pairs are compared.
     """
-    n, keys, values = len(texts), [], []
-    for own in map(np.sort, texts):
-        at = np.arange(len(own))
-        nth = at - np.maximum.accumulate(np.where(np.append(True, own[1:] != own[:-1])[: len(own)], at, 0))
-        keys.append(mixed(own + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        values.append(weights[(own % np.uint64(SLOTS)).astype(np.int64)])
+    n = len(texts)
+    keys, values = zip(*(occurrences(own, weights) for own in texts))
     text, key, value = np.repeat(np.arange(n), [len(own) for own in texts]), np.concatenate(keys), np.concatenate(values)
     total = np.bincount(text, value, n)
     order = np.argsort(key, kind="stable")
@@ -310,17 +328,39 @@ def _compare(weights):
     return task
 
 
+def _rarest(weights):
+    """Task over texts: a row for each of their rarest shingles."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            keys = [rarest_keys(own, weights.value) for own in shingles(batch.column("text"))]
+            rows = batch.select(["group", "class", "doc_id"]).take(pa.array(np.repeat(np.arange(len(keys)), [len(own) for own in keys])))
+            yield pa.record_batch([*rows.columns, pa.array(np.concatenate(keys).view(np.int64))], ["group", "class", "doc_id", "key"])
+
+    return task
+
+
+def with_roots(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of all documents that ``links`` tie to others."""
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    return groups.union(groups.select("group", "group")).distinct()
+
+
 def remaining_links(pairs: DataFrame, roots: DataFrame, by_id: DataFrame, weights) -> DataFrame:
-    """Links ``a``, ``b`` from comparing all texts of each group that ``pairs`` tie together but ``roots`` don't.
+    """All links ``a``, ``b`` that are missing between texts that ``pairs`` tie together but ``roots`` don't.
 
-    A group is cut into pieces, and each two pieces meet in a task of their own.
+    Of such a group, only texts meet that one of their rarest shingles ties to a text of another class.
+    They are cut into pieces, and each two pieces meet in a task of their own.
     """
-    groups = components(pairs).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
-    tied = groups.union(groups.select("group", "group")).distinct()
+    tied = with_roots(pairs)
     classes = tied.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn("class", F.coalesce("root", "doc_id"))
     # The texts of a group of two have been compared.
     parted = classes.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("n")).where("least < most and n > 2")
-    members = stored(tied.join(parted.select("group"), "group").join(by_id, "doc_id").select("group", "doc_id", "text"), "resembling-texts")
+    texts = stored(classes.join(parted.select("group"), "group").join(by_id, "doc_id").select("group", "class", "doc_id", "text"), "resembling-texts")
+    keys = stored(texts.mapInArrow(_rarest(weights), "group bigint, class bigint, doc_id bigint, key bigint"), "rarest-shingles")
+    shared = keys.groupBy("group", "key").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min("doc_id").alias("first"))
+    sharing = keys.join(shared.where("least < most"), ["group", "key"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    members = stored(with_roots(sharing).join(texts.select("doc_id", "text"), "doc_id"), "comparable-texts")
     pieces = F.ceil(F.greatest(F.count("*") / GROUP, F.sum(F.octet_length("text")) / STEP_BYTES))
     placed = members.join(members.groupBy("group").agg(pieces.alias("pieces")), "group").withColumn("piece", F.pmod(F.xxhash64("doc_id", "group"), "pieces"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).where("other <> piece or pieces = 1")

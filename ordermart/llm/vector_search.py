@@ -1,8 +1,9 @@
 """Exact search for the highest inner products, as matrix products of tiles.
 
-Queries are dealt into blocks and all vectors into shards.  Each pair of a
-block and a shard is one tile: a matrix product whose rows give up only their
-``k`` best.  The lists of a query then merge in a tree, ``FAN_IN`` at a time,
+Queries are dealt into blocks and all vectors into shards, each of about
+``BLOCK_BYTES``.  A task takes one block and one shard and multiplies them in tiles, whose rows give up
+only their ``k`` best.  Every vector is sent once per block and every query once per shard, so the
+larger these are, the less moves.  The lists of a query then merge in a tree, ``FAN_IN`` at a time,
 so no task ever holds more than that many short lists of one query.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 2048
+BLOCK_BYTES = 32 << 20
 FAN_IN = 16
 _HIT = "array<struct<below:bigint,vec_id:bigint>>"  # below: the score, negated, so that plain sorting ranks hits
 _EXACT = float(2**53)
@@ -41,23 +43,37 @@ def best_of_tile(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(-scores, axis=1, kind="stable")[:, :k]
 
 
+def best_of_all(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each query and the rows of their vectors, in the order of the rows; ties to the earlier row."""
+    scores, rows = np.zeros((2, len(queries), 0), np.int64)
+    for start in range(0, len(vectors), TILE_ROWS):
+        tile = tile_products(queries, vectors[start : start + TILE_ROWS])
+        best = np.sort(best_of_tile(tile, k), axis=1)
+        scores = np.hstack([scores, np.take_along_axis(tile, best, axis=1)])
+        rows = np.hstack([rows, best + start])
+        best = np.sort(best_of_tile(scores, k), axis=1)
+        scores, rows = (np.take_along_axis(x, best, axis=1) for x in (scores, rows))
+    return scores, rows
+
+
 def _search(k: int):
-    """Task over one tile: the best ``k`` of each query against one shard."""
+    """Task over a block of queries and a shard of vectors: the best ``k`` of each query there."""
 
     def task(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         def matrix(column: pa.ChunkedArray) -> np.ndarray:
             vectors = column.combine_chunks()
-            return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
+            return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64, copy=False)
 
-        vectors = vectors.sort_by("vec_id")  # of equal scores the earlier column wins
+        vectors = vectors.sort_by("vec_id")  # of equal scores the earlier row wins
         ids, asked = vectors.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
         if not len(ids) or not len(asked):
             return _hits(asked[:0], 0, ids[:0], ids[:0], ids[:0])
-        scores = tile_products(matrix(queries.column("query")), matrix(vectors.column("vector")))
-        best = best_of_tile(scores, k + 1)  # one more, as the query itself may be among them
-        other = ids[best] != asked[:, None]
-        found = np.take_along_axis(scores, best, axis=1)[other]
-        return _hits(asked, queries.column("shard")[0].as_py(), other.sum(axis=1), found, ids[best][other])
+        questions, answers = matrix(queries.column("query")), matrix(vectors.column("vector"))
+        # One more than k, as the query itself may be among them.
+        found = [best_of_all(questions[i : i + TILE_ROWS], answers, k + 1) for i in range(0, len(asked), TILE_ROWS)]
+        scores, rows = (np.vstack(part) for part in zip(*found))
+        other = ids[rows] != asked[:, None]
+        return _hits(asked, queries.column("shard")[0].as_py(), other.sum(axis=1), scores[other], ids[rows][other])
 
     return task
 
@@ -100,7 +116,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     queries = rows.where(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length")
     )
-    shards, blocks = (max(1, -(-side.count() // TILE_ROWS)) for side in (rows, queries))
+    size = rows.agg(F.count("*").alias("rows"), F.sum("length").alias("all"), F.sum(F.when(is_query, F.col("length"))).alias("asked")).first()
+    blocks, shards = (max(1, -(-8 * (components or 0) // BLOCK_BYTES)) for components in (size["asked"], size["all"]))
+    # Few vectors still give every core a shard.
+    shards = max(shards, min(vectors.sparkSession.sparkContext.defaultParallelism, -(-size["rows"] // TILE_ROWS)))
 
     def group(name: str, groups: int) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(groups)).cast("int")
