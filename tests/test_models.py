@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs import models
 from ordermart.jobs.analytics import Inputs
-from ordermart.models import fits
+from ordermart.models import categories, fits, learn
 from ordermart.models.categories import impute_product_categories
 
 
@@ -96,3 +96,10 @@ def test_a_product_is_told_by_others_and_never_by_itself(spark):
     alone = impute_product_categories(products.where("product_id = 'c1'"), names, items).first()
     assert tuple(alone) == ("c1", "chairs", False, None)
     assert impute_product_categories(products.limit(0), names, items).count() == 0
+
+
+def test_products_scored_in_parts_get_the_same_categories(spark, sf0001, monkeypatch):
+    whole = sorted(map(tuple, models.product_category_imputation(spark, sf0001).collect()), key=str)
+    monkeypatch.setattr(categories, "PART_PRODUCTS", 40)
+    monkeypatch.setattr(categories, "_CELLS", 500)
+    assert sorted(map(tuple, models.product_category_imputation(spark, sf0001).collect()), key=str) == whole
