@@ -103,3 +103,21 @@ def test_products_scored_in_parts_get_the_same_categories(spark, sf0001, monkeyp
     monkeypatch.setattr(categories, "PART_PRODUCTS", 40)
     monkeypatch.setattr(categories, "_CELLS", 500)
     assert sorted(map(tuple, models.product_category_imputation(spark, sf0001).collect()), key=str) == whole
+
+
+def _counted(df, seen):
+    """The same rows; ``seen`` adds up how many were derived."""
+
+    def task(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(task, df.schema)
+
+
+def test_buyers_are_derived_once_for_all_passes_of_training(spark):
+    seen = spark.sparkContext.accumulator(0)
+    clv = spark.range(60).selectExpr("CAST(id AS string) AS customer_unique_id", "timestamp'2020-01-01' AS last_purchase", "id % 5 AS orders", "id * 1.5D AS revenue")
+    assert learn.customer_segments(_counted(clv, seen), F.lit("2020-02-01").cast("date"), 2).count() == 60
+    assert seen.value == 60
