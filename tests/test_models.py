@@ -121,3 +121,14 @@ def test_buyers_are_derived_once_for_all_passes_of_training(spark):
     clv = spark.range(60).selectExpr("CAST(id AS string) AS customer_unique_id", "timestamp'2020-01-01' AS last_purchase", "id % 5 AS orders", "id * 1.5D AS revenue")
     assert learn.customer_segments(_counted(clv, seen), F.lit("2020-02-01").cast("date"), 2).count() == 60
     assert seen.value == 60
+
+
+def test_orders_are_derived_once_for_all_passes_of_training(spark):
+    seen = spark.sparkContext.accumulator(0)
+    numbers = ("promised_days", "month", "weekday", "items", "price_total", "freight_total", "weight_kg", "sellers")
+    features = spark.range(80).selectExpr(
+        "CAST(id AS string) AS order_id", "CAST(id % 3 = 0 AS int) AS is_late", *[f"CAST(id % {i + 2} AS double) AS {c}" for i, c in enumerate(numbers)],
+        "CAST(id % 2 AS string) AS category", "CAST(id % 4 AS string) AS state",
+    )
+    assert learn.late_delivery_classifier(_counted(features, seen)).count() == 80
+    assert seen.value == 80
