@@ -39,6 +39,17 @@ def test_a_later_session_reads_the_stored_build_until_inputs_change(spark, sf000
     assert star.fact_payments(later, root).count() < before
 
 
+def test_payment_reports_need_no_sales_fact_and_reports_no_staging(spark, sf0001, monkeypatch):
+    root = _copy(sf0001)
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "build", None)
+        patch.setattr(Warehouse, "stage", None)
+        shares = star.payment_type_share(spark, root).collect()
+    monkeypatch.setattr(Warehouse, "stage", None)
+    assert star.delivery_time_by_state(spark, root).count() > 0
+    assert sum(r.total_transactions for r in shares) == star.published_build(spark, root).read("fact_payments").count()
+
+
 def test_csv_build_equals_typed_build(spark, odd):
     csv = tempfile.mkdtemp(prefix="csv-")
     for name in STAGING_TABLES:
