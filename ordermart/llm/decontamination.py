@@ -1,8 +1,8 @@
 """Benchmark passages in documents, verbatim or paraphrased, by latent semantic retrieval.
 
 1. Words are weighted by TF-IDF, with frequencies from the whole corpus.
-2. A distributed randomised singular value decomposition over passages of a
-   sample of the corpus and of the benchmark gives the latent space.
+2. A distributed randomised singular value decomposition over all passages of the
+   corpus and of the benchmark, in the benchmark's words, gives the latent space.
 3. Every passage of every document is compared with all benchmark passages by cosine in that space.
    Passages whose words can't add up to a high enough cosine with any benchmark passage are left out first.
 4. Candidates are checked on their words: the longest common subsequence of the
@@ -26,15 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.frequencies import slot_frequencies
-from ordermart.llm.storage import stored
-from ordermart.llm.words import split_words, steps
+from ordermart.llm.words import mixed, split_words, steps
 
 WIDTH, STRIDE = 16, 4  # words of a passage, and from one passage of a text to the next
 FEATURES = 1 << 15
 RANK = 256
-SAMPLE = 50_000  # passages of the corpus that the decomposition sees, about
-BENCHMARK_WEIGHT = 1000.0  # of a benchmark passage there, as the space has to tell these apart
+COLUMNS = 512  # in which the decomposition sums up what words stand together
+BENCHMARK_WEIGHT = 0.02  # of a benchmark passage there, where the corpus as a whole weighs one, as the space has to tell these apart
 COSINE = 0.25
 VERBATIM, PARAPHRASE = 0.8, 0.6
 MARGIN = WIDTH
@@ -42,6 +40,7 @@ BLOCK_BYTES = 2 << 20  # of the benchmark's texts; their passages take about 20
 
 _VOCABULARY = 1 << 20
 _SLICE = 1 << 11
+_PART = 1 << 18  # numbers that one row of partial sums holds
 
 
 def plain_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -147,64 +146,99 @@ def _weights(hashes: np.ndarray, filled: np.ndarray, rarity: np.ndarray) -> tupl
     return slots, np.where(filled, rarity[slots], 0).astype(np.float32)
 
 
-def latent_space(documents: DataFrame, n_documents: int, own: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of passages.
+def _columns(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column and a sign for each feature, by a hash."""
+    spots = mixed(features.astype(np.uint64) + np.uint64(1))
+    return (spots % np.uint64(COLUMNS)).astype(np.int64), np.where(spots >> np.uint64(63), -1.0, 1.0)
 
-    ``own`` are the benchmark's passages.  Passages of the corpus come from
-    documents picked by a hash, so that about ``SAMPLE`` of them take part, at most 16 of each document.
-    """
-    spark = documents.sparkSession
-    share = min(1.0, SAMPLE / 16 / max(1, n_documents))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass
+class Corpus:
+    """What all texts and passages of a corpus add up to."""
+
+    texts: int
+    passages: int
+    frequencies: np.ndarray  # the texts in which each feature occurs
+    features: np.ndarray  # those of the benchmark's words
+    together: np.ndarray  # how often each of these stands in a passage with others, summed up by the others' columns and signs
+
+
+def count_corpus(documents: DataFrame, vocabulary: np.ndarray) -> Corpus:
+    """Count words in texts, and the words of ``vocabulary`` (their hashes) that share a passage, in one pass over all texts."""
+    features = np.unique((vocabulary % np.uint64(FEATURES)).astype(np.int64))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, place = np.zeros(_VOCABULARY, bool), np.zeros(FEATURES, np.int64)
+        known[(vocabulary % np.uint64(_VOCABULARY)).astype(np.int64)] = True
+        place[features] = np.arange(len(features))
+        column, sign = _columns(features)
+        sizes, frequencies, together = np.zeros(2), np.zeros(FEATURES), np.zeros(len(features) * COLUMNS)
+        cells, signs, waiting = [], [], 0
+
+        def add_up() -> None:
+            nonlocal waiting
+            if cells:
+                together[:] += np.bincount(np.concatenate(cells), np.concatenate(signs), len(together))
+            cells.clear(), signs.clear()
+            waiting = 0
+
         for batch in steps(batches):
             words = split_words(batch.column("text"), plain=True)
             hashes = words.hashes()
+            slots = (hashes % np.uint64(FEATURES)).astype(np.int64)
+            frequencies += np.bincount(np.unique(words.text_of * FEATURES + slots) % FEATURES, minlength=FEATURES)
             start, length = passages(words.first, WIDTH)
-            text = np.searchsorted(words.first, start, side="right") - 1
-            keep = (start - words.first[text]) // WIDTH % np.maximum(1, words.counts[text] // WIDTH // 16) == 0
-            if not keep.any():
-                continue
-            slots, weights = _weights(*gathered(hashes, start[keep], length[keep]), rarity)
-            yield pa.record_batch([pa.array([slots.tobytes()]), pa.array([weights.tobytes()])], ["slots", "weights"])
-
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = stored(documents.where(picked).select("text").mapInArrow(pick, "slots binary, weights binary"), "passages").coalesce(4)
-    basis = np.random.default_rng(7).standard_normal((FEATURES, RANK), np.float32)
-    slots, weights = own
-    for _ in range(2):
-        shared = spark.sparkContext.broadcast(basis)
-        products = sample.mapInArrow(_multiplied(shared), "slice int, product binary").groupBy("slice").applyInArrow(_added, "slice int, product binary")
-        basis = BENCHMARK_WEIGHT * spread(slots, weights, projected(slots, weights, basis))
-        for row in products.toLocalIterator():
-            basis[row["slice"] * _SLICE : (row["slice"] + 1) * _SLICE] += np.frombuffer(row["product"], np.float32).reshape(-1, RANK)
-        shared.destroy()
-        # An orthonormal basis of the same space, by the small matrix of inner products.
-        powers, axes = np.linalg.eigh(basis.T @ basis)
-        basis = basis @ (axes / np.sqrt(np.maximum(powers, powers[-1] * 1e-7))).astype(np.float32)
-    return basis
-
+            sizes += len(batch), len(start)
+            own = known[(hashes % np.uint64(_VOCABULARY)).astype(np.int64)]
+            passage, at = np.repeat(np.arange(len(start)), length)[own], place[slots[own]]
+            for apart in range(min(WIDTH, len(at))):
+                first = np.flatnonzero(passage[: len(at) - apart] == passage[apart:])
+                for i, j in ((at[first], at[first + apart]), (at[first + apart], at[first]))[: 2 if apart else 1]:
+                    cells.append(i * COLUMNS + column[j])
+                    signs.append(sign[j])
+                    waiting += len(i)
+            if waiting >= len(together):
+                add_up()
+        add_up()
+        sums = np.concatenate([sizes, frequencies, together])
+        parts = [sums[i : i + _PART].tobytes() for i in range(0, len(sums), _PART)]
+        yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
+
+    # Each task sends one table of sums, so there are few tasks however many files there are.
+    few = documents.select("text").coalesce(2 * documents.sparkSession.sparkContext.defaultParallelism)
+    rows = few.mapInArrow(task, "part int, sums binary").groupBy("part").applyInArrow(_added, "part int, sums binary").collect()
+    sums = np.concatenate([np.frombuffer(row["sums"]) for row in sorted(rows, key=lambda row: row["part"])] or [np.zeros(2 + FEATURES + len(features) * COLUMNS)])
+    together = sums[2 + FEATURES :].reshape(-1, COLUMNS)
+    return Corpus(int(sums[0]), int(sums[1]), sums[2 : 2 + FEATURES], features, together)
 
-def _multiplied(basis):
-    """Task over sampled passages: their matrix, transposed, times itself, times the basis."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, RANK), np.float32)
-        for batch in batches:
-            for row in batch.to_pylist():
-                slots = np.frombuffer(row["slots"], np.int64).reshape(-1, WIDTH)
-                weights = np.frombuffer(row["weights"], np.float32).reshape(slots.shape)
-                if len(slots):
-                    total += spread(slots, weights, projected(slots, weights, basis.value))
-        slices = total.reshape(-1, _SLICE * RANK)
-        yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([x.tobytes() for x in slices], pa.binary())], ["slice", "product"])
+def _added(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x) for x in table.column("sums").to_pylist())
+    return pa.table({"part": table.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    return task
 
+def latent_space(corpus: Corpus, own: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF matrix of all passages, in the benchmark's words.
 
-def _added(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, np.float32) for x in table.column("product").to_pylist())
-    return pa.table({"slice": table.column("slice")[:1], "product": pa.array([total.tobytes()], pa.binary())})
+    ``own`` are the benchmark's passages.  The corpus takes part by its matrix of words that stand together, which
+    ``corpus.together`` has times a random matrix: enough to restore its leading part (the Nystrom method).
+    """
+    column, sign = _columns(corpus.features)
+    core = np.zeros((COLUMNS, COLUMNS))
+    np.add.at(core, column, sign[:, None] * corpus.together)
+    powers, axes = np.linalg.eigh(core)
+    kept = powers > max(powers[-1], 1.0) * 1e-9
+    factor = corpus.together @ (axes[:, kept] / np.sqrt(powers[kept] * max(1, corpus.passages)))
+    factor = (rarity[corpus.features, None] * factor).astype(np.float32)
+    basis = np.random.default_rng(7).standard_normal((FEATURES, RANK), np.float32)
+    slots, weights = own
+    for _ in range(2):
+        product = BENCHMARK_WEIGHT * spread(slots, weights, projected(slots, weights, basis))
+        product[corpus.features] += factor @ (factor.T @ basis[corpus.features])
+        # An orthonormal basis of the same space, by the small matrix of inner products.
+        powers, axes = np.linalg.eigh(product.T @ product)
+        basis = product @ (axes / np.sqrt(np.maximum(powers, powers[-1] * 1e-7))).astype(np.float32)
+    return basis
 
 
 def load_benchmark(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
@@ -215,8 +249,8 @@ def load_benchmark(documents: DataFrame, benchmark: DataFrame) -> Benchmark | No
     hashes = found.hashes()
     if not len(hashes):
         return None
-    n, counts = slot_frequencies(documents, plain_hashes, FEATURES)
-    rarity = np.log((2 + n) / (1 + counts))
+    corpus = count_corpus(documents, np.unique(hashes))
+    rarity = np.log((2 + corpus.texts) / (1 + corpus.frequencies))
     start, length = passages(found.first, WIDTH // 2)
     words, filled = gathered(hashes, start, length)
     slots, weights = _weights(words, filled, rarity)
@@ -226,7 +260,7 @@ def load_benchmark(documents: DataFrame, benchmark: DataFrame) -> Benchmark | No
     items = [own.tolist() for own in np.split(hashes, found.first[1:-1])]
     answers = [own.tolist() for own in plain_hashes(pa.array([row["answer"] for row in rows], pa.string()))]
     result = Benchmark([row["item_id"] for row in rows], items, answers, item_of, start - found.first[item_of], known, rarity)
-    result.basis = latent_space(documents, n, (slots, weights), rarity)
+    result.basis = latent_space(corpus, (slots, weights), rarity)
     vectors = projected(slots, weights, result.basis)
     result.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     result.reach = np.concatenate([(part @ result.vectors.T).max(axis=1) for part in np.split(result.basis, FEATURES // _SLICE)]).clip(0)

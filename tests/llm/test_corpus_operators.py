@@ -294,6 +294,25 @@ def test_paraphrases_need_the_answer_where_there_is_one(spark, documents, monkey
     assert {(row.doc_id, row.item_id) for row in benchmark_matches(table, benchmark).collect()} == expected
 
 
+def test_every_passage_takes_part_in_the_latent_space(spark, documents, rows):
+    words = decontamination.split_words(pa.array(["w1 w2 w3 w4"]), plain=True).hashes()
+    corpus = decontamination.count_corpus(documents, words)
+    lengths = [len((text or "").split()) for _, text, *_ in rows] + [2]
+    assert corpus.texts == len(lengths) and corpus.passages == sum(-(-n // decontamination.WIDTH) for n in lengths)
+    # Brute force: how often each two of the words share a passage, each word with itself too.
+    slot = {f"w{i + 1}": int(h % np.uint64(decontamination.FEATURES)) for i, h in enumerate(words)}
+    column, sign = decontamination._columns(corpus.features)
+    expected = np.zeros_like(corpus.together)
+    for _, text, *_ in rows:
+        own = (text or "").split()
+        for at in range(0, len(own), decontamination.WIDTH):
+            found = [corpus.features.tolist().index(slot[x]) for x in own[at : at + decontamination.WIDTH] if x in slot]
+            for i in found:
+                for j in found:
+                    expected[i, column[j]] += sign[j]
+    assert expected.any() and (corpus.together == expected).all()
+
+
 def test_text_of_broken_pages():
     assert visible_text("a<b class='x'>b</b><!-- <p> -->c<SCRIPT>1 > 0</script >d<style>e<scripts>f &lt;") == "a b  c d e f <"
     assert visible_text("<!--> x --> y <!-- z") == "  y <!-- z" and visible_text("2 < 3") == "2 < 3" and visible_text(None) == ""
