@@ -57,6 +57,20 @@ def passages(first: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.nd
     return start, np.minimum(WIDTH, first[text + 1] - start)
 
 
+def passages_around(first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Numbers of the earliest and the latest passage that hold each word of ``at``, and how many passages all texts have.
+
+    Passages are numbered through all texts, so words of different texts share none.
+    """
+    of_text = np.diff(np.searchsorted(passages(first)[0], first))
+    before = np.append(0, np.cumsum(of_text))
+    text = np.searchsorted(first, at, side="right") - 1
+    place = at - first[text]
+    earliest = np.maximum(0, -(-(place - WIDTH + 1) // STRIDE))
+    latest = np.minimum(place // STRIDE, of_text[text] - 1)
+    return before[text] + earliest, before[text] + latest, int(before[-1])
+
+
 def gathered(hashes: np.ndarray, start: np.ndarray, length: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """The words of each passage in a row, and which places of the row are filled."""
     place = np.arange(width)
@@ -72,9 +86,9 @@ def projected(slots: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.n
     return out
 
 
-def spread(slots: np.ndarray, weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+def spread(slots: np.ndarray, weights: np.ndarray, values: np.ndarray, features: int) -> np.ndarray:
     """The transpose of ``projected``: passages' values back onto the features of their words."""
-    out = np.zeros((FEATURES, values.shape[1]), np.float32)
+    out = np.zeros((features, values.shape[1]), np.float32)
     order = np.argsort(slots, axis=None, kind="stable")
     feature = slots.ravel()[order]
     cuts = np.flatnonzero(np.diff(feature, prepend=-1))
@@ -133,6 +147,7 @@ class Benchmark:
     offset: np.ndarray  # of each passage in its item
     known: np.ndarray
     rarity: np.ndarray
+    row_of: np.ndarray  # in the basis, of each feature that the items have
     basis: np.ndarray | None = None
     vectors: np.ndarray | None = None
     reach: np.ndarray | None = None  # the most that a word of each feature, at weight one, adds to any passage's cosine
@@ -187,15 +202,17 @@ def count_corpus(documents: DataFrame, vocabulary: np.ndarray) -> Corpus:
             hashes = words.hashes()
             slots = (hashes % np.uint64(FEATURES)).astype(np.int64)
             frequencies += np.bincount(np.unique(words.text_of * FEATURES + slots) % FEATURES, minlength=FEATURES)
-            start, length = passages(words.first, WIDTH)
-            sizes += len(batch), len(start)
-            own = known[(hashes % np.uint64(_VOCABULARY)).astype(np.int64)]
-            passage, at = np.repeat(np.arange(len(start)), length)[own], place[slots[own]]
+            own = np.flatnonzero(known[(hashes % np.uint64(_VOCABULARY)).astype(np.int64)])
+            at = place[slots[own]]
+            earliest, latest, whole = passages_around(words.first, own)
+            sizes += len(batch), whole
             for apart in range(min(WIDTH, len(at))):
-                first = np.flatnonzero(passage[: len(at) - apart] == passage[apart:])
+                shared = latest[: len(at) - apart] - earliest[apart:] + 1
+                first = np.flatnonzero(shared > 0)
+                shared = shared[first]
                 for i, j in ((at[first], at[first + apart]), (at[first + apart], at[first]))[: 2 if apart else 1]:
                     cells.append(i * COLUMNS + column[j])
-                    signs.append(sign[j])
+                    signs.append(sign[j] * shared)
                     waiting += len(i)
             if waiting >= len(together):
                 add_up()
@@ -218,9 +235,9 @@ def _added(table: pa.Table) -> pa.Table:
 
 
 def latent_space(corpus: Corpus, own: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of all passages, in the benchmark's words.
+    """Leading right singular vectors of the TF-IDF matrix of all passages, with a row for each of ``corpus.features``.
 
-    ``own`` are the benchmark's passages.  The corpus takes part by its matrix of words that stand together, which
+    ``own`` are the benchmark's passages, by the rows of their words.  The corpus takes part by its matrix of words that stand together, which
     ``corpus.together`` has times a random matrix: enough to restore its leading part (the Nystrom method).
     """
     column, sign = _columns(corpus.features)
@@ -230,11 +247,11 @@ def latent_space(corpus: Corpus, own: tuple[np.ndarray, np.ndarray], rarity: np.
     kept = powers > max(powers[-1], 1.0) * 1e-9
     factor = corpus.together @ (axes[:, kept] / np.sqrt(powers[kept] * max(1, corpus.passages)))
     factor = (rarity[corpus.features, None] * factor).astype(np.float32)
-    basis = np.random.default_rng(7).standard_normal((FEATURES, RANK), np.float32)
+    basis = np.random.default_rng(7).standard_normal((len(factor), RANK), np.float32)
     slots, weights = own
     for _ in range(2):
-        product = BENCHMARK_WEIGHT * spread(slots, weights, projected(slots, weights, basis))
-        product[corpus.features] += factor @ (factor.T @ basis[corpus.features])
+        product = BENCHMARK_WEIGHT * spread(slots, weights, projected(slots, weights, basis), len(basis))
+        product += factor @ (factor.T @ basis)
         # An orthonormal basis of the same space, by the small matrix of inner products.
         powers, axes = np.linalg.eigh(product.T @ product)
         basis = product @ (axes / np.sqrt(np.maximum(powers, powers[-1] * 1e-7))).astype(np.float32)
@@ -259,11 +276,15 @@ def load_benchmark(documents: DataFrame, benchmark: DataFrame) -> Benchmark | No
     item_of = np.searchsorted(found.first, start, side="right") - 1
     items = [own.tolist() for own in np.split(hashes, found.first[1:-1])]
     answers = [own.tolist() for own in plain_hashes(pa.array([row["answer"] for row in rows], pa.string()))]
-    result = Benchmark([row["item_id"] for row in rows], items, answers, item_of, start - found.first[item_of], known, rarity)
-    result.basis = latent_space(corpus, (slots, weights), rarity)
-    vectors = projected(slots, weights, result.basis)
+    row_of = np.zeros(FEATURES, np.int64)
+    row_of[corpus.features] = np.arange(len(corpus.features))
+    result = Benchmark([row["item_id"] for row in rows], items, answers, item_of, start - found.first[item_of], known, rarity, row_of)
+    result.basis = latent_space(corpus, (row_of[slots], weights), rarity)
+    vectors = projected(row_of[slots], weights, result.basis)
     result.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    result.reach = np.concatenate([(part @ result.vectors.T).max(axis=1) for part in np.split(result.basis, FEATURES // _SLICE)]).clip(0)
+    result.reach = np.zeros(FEATURES, np.float32)
+    for i in range(0, len(result.basis), _SLICE):
+        result.reach[corpus.features[i : i + _SLICE]] = (result.basis[i : i + _SLICE] @ result.vectors.T).max(axis=1).clip(0)
     return result
 
 
@@ -281,7 +302,7 @@ def projected_by_block(hashes: np.ndarray, first: np.ndarray, start: np.ndarray,
     begin = first[of_text] + (blocks - border[of_text]) * STRIDE
     words, filled = gathered(hashes, begin, first[of_text + 1] - begin, STRIDE)
     slots, weights = _weights(words, filled & benchmark.known[(words % np.uint64(_VOCABULARY)).astype(np.int64)], benchmark.rarity)
-    parts = projected(slots, weights, benchmark.basis)
+    parts = projected(benchmark.row_of[slots], weights, benchmark.basis)
     out = np.zeros((len(start), parts.shape[1]), np.float32)
     for column in place.reshape(own.shape).T:
         out += parts[column]

@@ -298,14 +298,19 @@ def test_every_passage_takes_part_in_the_latent_space(spark, documents, rows):
     words = decontamination.split_words(pa.array(["w1 w2 w3 w4"]), plain=True).hashes()
     corpus = decontamination.count_corpus(documents, words)
     lengths = [len((text or "").split()) for _, text, *_ in rows] + [2]
-    assert corpus.texts == len(lengths) and corpus.passages == sum(-(-n // decontamination.WIDTH) for n in lengths)
+
+    def starts(n: int) -> list[int]:
+        """Passages overlap; the last one reaches the text's end."""
+        return [at for at in range(0, n, decontamination.STRIDE) if at == 0 or at - decontamination.STRIDE + decontamination.WIDTH < n]
+
+    assert corpus.texts == len(lengths) and corpus.passages == sum(len(starts(n)) for n in lengths)
     # Brute force: how often each two of the words share a passage, each word with itself too.
     slot = {f"w{i + 1}": int(h % np.uint64(decontamination.FEATURES)) for i, h in enumerate(words)}
     column, sign = decontamination._columns(corpus.features)
     expected = np.zeros_like(corpus.together)
     for _, text, *_ in rows:
         own = (text or "").split()
-        for at in range(0, len(own), decontamination.WIDTH):
+        for at in starts(len(own)):
             found = [corpus.features.tolist().index(slot[x]) for x in own[at : at + decontamination.WIDTH] if x in slot]
             for i in found:
                 for j in found:
