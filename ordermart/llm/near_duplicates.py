@@ -352,8 +352,15 @@ def remaining_links(pairs: DataFrame, roots: DataFrame, by_id: DataFrame, weight
     Of such a group, only texts meet that one of their rarest shingles ties to a text of another class.
     They are cut into pieces, and each two pieces meet in a task of their own.
     """
-    tied = with_roots(pairs)
-    classes = tied.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn("class", F.coalesce("root", "doc_id"))
+    class_of = roots.select(F.col("node").alias("doc_id"), F.col("root").alias("class"))
+    ends = pairs
+    for end in ("a", "b"):
+        ends = ends.join(class_of.select(F.col("doc_id").alias(end), F.col("class").alias(f"class_{end}")), end, "left")
+    # Links have tied each class together already, so only what ties classes to each other is left to follow.
+    between = ends.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).where("a <> b")
+    tied = stored(with_roots(between).withColumnRenamed("doc_id", "class"), "tied-classes")
+    # A class is named by one of its documents, which has no row among the roots.
+    classes = tied.select("group", "class", F.col("class").alias("doc_id")).union(class_of.join(tied, "class").select("group", "class", "doc_id"))
     # The texts of a group of two have been compared.
     parted = classes.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("n")).where("least < most and n > 2")
     texts = stored(classes.join(parted.select("group"), "group").join(by_id, "doc_id").select("group", "class", "doc_id", "text"), "resembling-texts")
