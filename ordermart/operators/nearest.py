@@ -1,6 +1,7 @@
 """Distance from each query point to the nearest of a group's points, without comparing all pairs.
 
-Points are placed on the unit sphere and in cubes of several sizes, so nothing
+The points of a small group travel as one row and are all compared.  Those of a
+larger group are placed on the unit sphere and in cubes of several sizes, so nothing
 special happens at the poles or at the date line.  A first join meets one point
 of each cube that the query lies in, which bounds the distance.  A second join
 then looks only into the cubes that this bound reaches.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.geo import haversine_km
 
 _AXES = ("x", "y", "z")
+_FEW = 64  # points of a group that are cheaper to compare than to look up
 _LEVELS = 6  # cubes with edges of 4, 1, 1/4 .. 1/256 of the sphere's radius; the largest holds the whole sphere
 
 
@@ -43,10 +45,22 @@ def nearest_distance_km(queries: DataFrame, points: DataFrame, group: str) -> Da
     Both frames have ``group``, ``lat`` and ``lng``; a query looks at points of its own
     group only, and one whose group has none is left out.
     """
+    asked = queries.select(group, "lat", "lng").distinct()
+    offered = points.select(group, F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng")).distinct()
+    large = offered.groupBy(group).count().where(F.col("count") > _FEW).select(group)
+    few = offered.join(large, group, "left_anti").groupBy(group).agg(F.collect_list(F.struct("to_lat", "to_lng")).alias("points"))
+    compared = asked.join(few, group).select(
+        group, "lat", "lng",
+        F.array_min(F.transform("points", lambda p: haversine_km("lat", "lng", p["to_lat"], p["to_lng"]))).alias("nearest_km"),
+    )
+    return compared.unionByName(_nearest_by_cubes(asked.join(large, group, "left_semi"), offered.join(large, group, "left_semi"), group))
+
+
+def _nearest_by_cubes(queries: DataFrame, points: DataFrame, group: str) -> DataFrame:
     places = [group, "lat", "lng"]
-    asked = _on_sphere(queries.select(places).distinct(), "lat", "lng")
+    asked = _on_sphere(queries, "lat", "lng")
     cubes = (
-        _on_sphere(points.select(group, F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng")).distinct(), "to_lat", "to_lng")
+        _on_sphere(points, "to_lat", "to_lng")
         .select(group, F.explode(_cubes_of_all_levels()).alias("cube"), F.struct("to_lat", "to_lng", *_AXES).alias("point"))
     )
     anyone = cubes.groupBy(group, "cube").agg(F.min("point").alias("point"))
