@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.ids import pack_ids
 from ordermart.functions.normalize import UNKNOWN, label_normal_form, month_start
 from ordermart.plans.history import DEFAULT_START, observations
 from ordermart.plans.orders import current_orders
@@ -29,8 +30,8 @@ _COMPACTED = "compacted"
 
 
 def _one_row_per_item(items: DataFrame) -> DataFrame:
-    """The same row whichever load brings which copy."""
-    rows = items.groupBy("order_id", "order_item_id").agg(F.min(F.struct("product_id", "price")).alias("item"))
+    """The same row whichever load brings which copy; the items of an order stay together for its joins."""
+    rows = items.repartition("order_id").groupBy("order_id", "order_item_id").agg(F.min(F.struct("product_id", "price")).alias("item"))
     return rows.select("order_id", "order_item_id", "item.*")
 
 
@@ -47,8 +48,13 @@ def _summed(totals: DataFrame) -> DataFrame:
 _COMBINE = {"orders": current_orders, "items": _one_row_per_item, "observations": _smallest_per_instant, "totals": _summed}
 
 
-def sales_totals(orders: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
-    """Items and revenue per purchase month, order status and current product category."""
+def sales_totals(
+    orders: DataFrame, items: DataFrame, seen: DataFrame, touched_orders: DataFrame, touched_products: DataFrame
+) -> DataFrame:
+    """Items and revenue per purchase month, order status and current product category, of items whose order or product is touched.
+
+    All that depends on the order is looked up before all that depends on the product, so items move once for each.
+    """
     dated = orders.where("order_purchase_timestamp IS NOT NULL").select(
         "order_id", month_start("order_purchase_timestamp").alias("month"), F.coalesce("order_status", F.lit(UNKNOWN)).alias("order_status")
     )
@@ -56,7 +62,11 @@ def sales_totals(orders: DataFrame, items: DataFrame, seen: DataFrame) -> DataFr
     latest = _smallest_per_instant(started).groupBy("product_id").agg(F.max_by("attrs", "at").alias("attrs"))
     categories = latest.select("product_id", label_normal_form("attrs.product_category").alias("category"))
     return (
-        items.join(dated, "order_id")
+        items.join(touched_orders.withColumn("by_order", F.lit(True)), "order_id", "left")
+        .join(dated, "order_id")
+        .select("product_id", "price", "month", "order_status", "by_order")
+        .join(touched_products.withColumn("by_product", F.lit(True)), "product_id", "left")
+        .where("by_order OR by_product")
         .join(categories, "product_id", "left")
         .groupBy("month", "order_status", F.coalesce("category", F.lit("unknown")).alias("category"))
         .agg(F.count("*").alias("items"), F.sum(F.coalesce("price", F.lit(0))).cast("decimal(38,2)").alias("revenue"))
@@ -89,6 +99,8 @@ class SalesTotals:
 
     def load(self, orders: DataFrame, items: DataFrame, products: DataFrame, updates: DataFrame) -> None:
         """Take in new rows of the four inputs; any of them may be empty."""
+        orders, items = pack_ids(orders, "order_id"), pack_ids(items, "order_id", "product_id")
+        products, updates = pack_ids(products, "product_id"), pack_ids(updates, "product_id")
         earlier = self.loads()
         run = self._next(earlier)
         store = self.log.store(run)
@@ -101,13 +113,8 @@ class SalesTotals:
         touched_products = new["observations"].select("product_id").distinct()
 
         def totals_of(loads: list[str]) -> DataFrame:
-            marked = (
-                self._table("items", loads)
-                .join(touched_orders.withColumn("by_order", F.lit(True)), "order_id", "left")
-                .join(touched_products.withColumn("by_product", F.lit(True)), "product_id", "left")
-            )
-            affected = marked.where("by_order OR by_product").drop("by_order", "by_product")
-            return sales_totals(self._table("orders", loads), affected, self._table("observations", loads))
+            stored = (self._table(name, loads) for name in ("orders", "items", "observations"))
+            return sales_totals(*stored, touched_orders, touched_products)
 
         change = totals_of([*earlier, run])
         if earlier:
