@@ -95,3 +95,9 @@ def test_two_batches_end_as_one_load(spark, sf0001):
     for name in DIMENSION_ORDER:
         grown, full = spark.read.parquet(f"{root}/{newest}/{name}"), star.published_build(spark, sf0001).read(name)
         assert grown.select(KEY_COLUMNS[name]).distinct().count() == grown.count() == full.count()
+
+
+def test_items_of_the_first_batch_are_looked_up_once(spark, scratch, inputs):
+    star.incremental_fact_sales_append(spark, inputs)
+    kept = [name for name in os.listdir(f"{scratch}/warehouse/derived") if name.startswith("first-items-")]
+    assert kept and spark.read.parquet(f"{scratch}/warehouse/derived/{max(kept)}").columns[0] == "order_id"
